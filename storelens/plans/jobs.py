@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from storelens import DEFAULT_AS_OF
 from storelens.functions.expressions import DateLike
-from storelens.operators import audits, customers, products, quality, sales
+from storelens.operators import approximate, audits, customers, products, quality, sales
 from storelens.plans.workspace import fresh_dir
-from storelens.sources import sinks
+from storelens.sources import schemas, sinks, validation
 from storelens.sources.tables import Tables
 
 
@@ -319,3 +319,72 @@ def customer_total_sales(spark: SparkSession, location: str, customer_id: int =
 def reconcile_product_count(spark: SparkSession, location: str) -> DataFrame:
     t = _tables(spark, location)
     return audits.reconcile_product_count(t.track, products.product_summary(t))
+
+
+# Sketches and samples ----------------------------------------------------------------------
+
+
+def approx_track_buyers(spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    return approximate.approx_track_buyers(_sales(spark, location, as_of))
+
+
+def approx_monthly_customers(
+    spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF
+) -> DataFrame:
+    return approximate.approx_monthly_customers(_sales(spark, location, as_of))
+
+
+def invoice_total_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    return approximate.invoice_total_quantiles(_tables(spark, location).invoice)
+
+
+def heavy_hitter_tracks(spark: SparkSession, location: str, phi: float = 0.01) -> DataFrame:
+    return approximate.heavy_hitter_tracks(_tables(spark, location).invoiceline, phi)
+
+
+def sampled_revenue_by_genre(
+    spark: SparkSession,
+    location: str,
+    as_of: DateLike = DEFAULT_AS_OF,
+    fraction: float = 0.01,
+    seed: int = 42,
+) -> DataFrame:
+    """Revenue per genre estimated from a seeded Bernoulli sample of the sales lines.
+
+    The draw depends on InvoiceLineId only, so it is applied to the invoice lines before the
+    joins: the sales detail is then built for the sample alone.
+    """
+    t = _tables(spark, location)
+    sampled = t.replace(invoiceline=t.invoiceline.where(approximate.keep_sample("InvoiceLineId", fraction, seed)))
+    return approximate.sampled_revenue_by_genre(sales.sales_lines(sampled, as_of), fraction)
+
+
+# Loading and appending ---------------------------------------------------------------------
+
+
+def source_load_validation(spark: SparkSession, location: str, quarantine: str | None = None) -> DataFrame:
+    """Validate every source table; bad rows go to ``quarantine`` (one folder per table)."""
+    folder = quarantine or fresh_dir(spark, "quarantine")
+    return validation.validate_sources(spark, location, folder)
+
+
+def append_keyed_rows(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Append the ``new_invoiceline`` batch to the invoice lines with fresh InvoiceLineIds.
+
+    The new ids run from one after the largest id in ``invoiceline`` (and in ``target``, when
+    it already holds rows) upward, one per batch row. Pass the invoice line table's own
+    folder as ``target`` to append in place; by default the keyed rows go to a new folder.
+    Returns the rows appended. One writer at a time per target.
+    """
+    t = _tables(spark, location)
+    folder = target or f"{fresh_dir(spark, 'warehouse')}/invoiceline"
+    existing = t.invoiceline.select("InvoiceLineId")
+    previous = sinks.read_if_exists(spark, folder, schemas.INVOICELINE)
+    if previous is not None:
+        existing = existing.unionByName(previous.select("InvoiceLineId"))
+    last = existing.agg(F.coalesce(F.max("InvoiceLineId"), F.lit(0)).alias("m")).first()["m"]
+    keyed = sinks.number_rows(t.new_invoiceline, int(last), "InvoiceLineId").select(
+        *schemas.INVOICELINE.fieldNames()
+    )
+    keyed.write.mode("append").parquet(folder)
+    return spark.read.schema(schemas.INVOICELINE).parquet(folder).where(F.col("InvoiceLineId") > last)
