@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from storelens import DEFAULT_AS_OF
 from storelens.functions.expressions import DateLike
-from storelens.operators import approximate, audits, customers, products, quality, sales
+from storelens.operators import approximate, audits, baskets, customers, models, products, quality, sales
 from storelens.plans.workspace import fresh_dir
 from storelens.sources import schemas, sinks, validation
 from storelens.sources.tables import Tables
@@ -388,3 +388,51 @@ def append_keyed_rows(spark: SparkSession, location: str, target: str | None = N
     )
     keyed.write.mode("append").parquet(folder)
     return spark.read.schema(schemas.INVOICELINE).parquet(folder).where(F.col("InvoiceLineId") > last)
+
+
+# Baskets and graphs ------------------------------------------------------------------------
+
+
+def basket_track_pairs(spark: SparkSession, location: str, min_support: int = 20) -> DataFrame:
+    return baskets.basket_track_pairs(_tables(spark, location).invoiceline, min_support)
+
+
+def frequent_track_sets(spark: SparkSession, location: str, min_share: float = 0.001) -> DataFrame:
+    return baskets.frequent_track_sets(_tables(spark, location).invoiceline, min_share)
+
+
+def track_copurchase_components(spark: SparkSession, location: str, min_support: int = 5) -> DataFrame:
+    return baskets.track_copurchase_components(_tables(spark, location).invoiceline, min_support)
+
+
+def track_copurchase_rank(spark: SparkSession, location: str, min_support: int = 5) -> DataFrame:
+    return baskets.track_copurchase_rank(_tables(spark, location).invoiceline, min_support)
+
+
+# Models ------------------------------------------------------------------------------------
+
+
+def churn_prediction(spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    return models.churn_prediction(_tables(spark, location), as_of)
+
+
+def customer_segments(spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF, k: int = 4) -> DataFrame:
+    return models.customer_segments(_sales(spark, location, as_of), as_of, k)
+
+
+def track_recommendations(spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+    return models.track_recommendations(_sales(spark, location, as_of), k)
+
+
+def monthly_revenue_forecast(
+    spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF, horizon: int = 6
+) -> DataFrame:
+    return models.monthly_revenue_forecast(_sales(spark, location, as_of), horizon)
+
+
+def invoice_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
+    return models.invoice_anomaly_scores(_tables(spark, location))
+
+
+def genre_prediction(spark: SparkSession, location: str) -> DataFrame:
+    return models.genre_prediction(_tables(spark, location))
