@@ -78,12 +78,15 @@ def invoice_total_discrepancies(t: Tables) -> DataFrame:
     lines without an invoice are ignored. The line sums are aggregated before the join, so
     the invoice table meets one row per invoice.
     """
-    invoices = t.invoice.where(F.col("Total").isNotNull()).select("InvoiceId", "Total")
-    return (
-        invoices.join(_line_totals(t), "InvoiceId")
-        .where(F.col("LineTotal").isNotNull() & (F.col("Total") != F.col("LineTotal")))
-        .select("InvoiceId", "Total", "LineTotal", (F.col("Total") - F.col("LineTotal")).alias("Difference"))
-    )
+    invoices = t.invoice.select("InvoiceId", "Total")
+    return invoice_total_discrepancies_from(invoices.join(_line_totals(t), "InvoiceId"))
+
+
+def invoice_total_discrepancies_from(totals: DataFrame) -> DataFrame:
+    """From (InvoiceId, Total, LineTotal) per invoice with lines, those that disagree."""
+    return totals.where(
+        F.col("Total").isNotNull() & F.col("LineTotal").isNotNull() & (F.col("Total") != F.col("LineTotal"))
+    ).select("InvoiceId", "Total", "LineTotal", (F.col("Total") - F.col("LineTotal")).alias("Difference"))
 
 
 def check_invoice_totals(t: Tables) -> DataFrame:

@@ -41,6 +41,15 @@ def sales_lines(t: Tables, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     attributes come last. AQE picks broadcast or sort-merge per join from measured sizes and
     splits the hot track's partition.
     """
+    return enrich_lines(t, distinct_lines(t.invoiceline), as_of)
+
+
+def enrich_lines(t: Tables, lines: DataFrame, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Invoice lines joined to their invoice (dated up to ``as_of``), customer and track.
+
+    ``lines`` may be a stream: the invoice, customer and track tables are then joined to each
+    micro-batch.
+    """
     invoices = (
         t.invoice.where(F.col("InvoiceDate") <= midnight(as_of))
         .select("InvoiceId", "CustomerId", "InvoiceDate")
@@ -55,8 +64,7 @@ def sales_lines(t: Tables, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
         "TrackId", F.col("Name").alias("TrackName"), "AlbumId", "MediaTypeId", "GenreId"
     )
     return (
-        distinct_lines(t.invoiceline)
-        .join(invoices.join(customers, "CustomerId"), "InvoiceId")
+        lines.join(invoices.join(customers, "CustomerId"), "InvoiceId")
         .join(tracks, "TrackId")
         .withColumn("TotalSales", line_amount())
     )

@@ -17,6 +17,9 @@ from storelens.operators import approximate, audits, baskets, customers, models,
 from storelens.plans.workspace import fresh_dir
 from storelens.sources import schemas, sinks, validation
 from storelens.sources.tables import Tables
+from storelens.streaming import appends as stream_appends
+from storelens.streaming import checks as stream_checks
+from storelens.streaming import sales as stream_sales
 
 
 def _tables(spark: SparkSession, location: str) -> Tables:
@@ -436,3 +439,54 @@ def invoice_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
 
 def genre_prediction(spark: SparkSession, location: str) -> DataFrame:
     return models.genre_prediction(_tables(spark, location))
+
+
+# Streams -----------------------------------------------------------------------------------
+
+
+def streaming_sales_detail(
+    spark: SparkSession,
+    location: str,
+    as_of: DateLike = DEFAULT_AS_OF,
+    target: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Maintain the sales detail from a stream of invoice line files; returns the sink."""
+    folder = target or fresh_dir(spark, "stream")
+    return stream_sales.stream_sales_detail(spark, location, folder, as_of, max_files_per_trigger)
+
+
+def streaming_monthly_sales(
+    spark: SparkSession,
+    location: str,
+    as_of: DateLike = DEFAULT_AS_OF,
+    target: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Maintain monthly sales from a stream of invoice line files; returns current figures."""
+    folder = target or fresh_dir(spark, "stream")
+    return stream_sales.stream_monthly_sales(spark, location, folder, as_of, max_files_per_trigger)
+
+
+def streaming_invoice_total_check(
+    spark: SparkSession, location: str, target: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Flag invoices whose Total disagrees with their lines as both arrive as streams."""
+    folder = target or fresh_dir(spark, "stream")
+    return stream_checks.stream_invoice_total_check(spark, location, folder, max_files_per_trigger)
+
+
+def streaming_new_line_append(
+    spark: SparkSession, location: str, target: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Append arriving new invoice lines with fresh InvoiceLineIds; returns the rows appended."""
+    folder = target or f"{fresh_dir(spark, 'stream')}/invoiceline"
+    return stream_appends.stream_new_line_append(spark, location, folder, max_files_per_trigger)
+
+
+def streaming_quality_counts(
+    spark: SparkSession, location: str, target: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Keep the three missing-id track checks current as track rows stream in."""
+    folder = target or fresh_dir(spark, "stream")
+    return stream_checks.stream_quality_counts(spark, location, folder, max_files_per_trigger)

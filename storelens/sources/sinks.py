@@ -22,9 +22,11 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        return reader.parquet(path)
     except AnalysisException:
         return None
 
