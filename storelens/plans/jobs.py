@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from storelens import DEFAULT_AS_OF
 from storelens.functions.expressions import DateLike
 from storelens.operators import approximate, audits, baskets, customers, models, products, quality, sales
+from storelens.plans import refresh
 from storelens.plans.workspace import fresh_dir
 from storelens.sources import schemas, sinks, validation
 from storelens.sources.tables import Tables
@@ -490,3 +491,18 @@ def streaming_quality_counts(
     """Keep the three missing-id track checks current as track rows stream in."""
     folder = target or fresh_dir(spark, "stream")
     return stream_checks.stream_quality_counts(spark, location, folder, max_files_per_trigger)
+
+
+# The daily batch ---------------------------------------------------------------------------
+
+
+def daily_refresh(
+    spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF, target: str | None = None
+) -> DataFrame:
+    """Log the six checks and rebuild the three snapshots; returns rows per table written."""
+    return refresh.daily_refresh(spark, location, target or fresh_dir(spark, "warehouse"), as_of)
+
+
+def quality_log_append(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Append the six check results to the quality log; returns the rows appended."""
+    return refresh.log_quality_checks(spark, location, target or fresh_dir(spark, "warehouse"))
