@@ -40,18 +40,22 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         )
 
 
-def table_path(spark: SparkSession, location: str, name: str) -> str:
-    """The path of table ``name`` under ``location``: ``name.parquet`` or a ``name`` folder."""
+def _open(spark: SparkSession, location: str, name: str) -> tuple[DataFrame, str]:
+    """Table ``name`` under ``location`` (``name.parquet`` or a ``name`` folder) and its path."""
     base = location.rstrip("/")
     for candidate in (f"{base}/{name}.parquet", f"{base}/{name}"):
         try:
-            spark.read.parquet(candidate).schema
+            return spark.read.parquet(candidate), candidate
         except AnalysisException:
             continue
-        return candidate
     raise FileNotFoundError(f"no table {name!r} under {location!r}")
 
 
+def table_path(spark: SparkSession, location: str, name: str) -> str:
+    """The path of table ``name`` under ``location``: ``name.parquet`` or a ``name`` folder."""
+    return _open(spark, location, name)[1]
+
+
 def read_table(
     spark: SparkSession,
     location: str,
@@ -62,14 +66,16 @@ def read_table(
     """Scan one stored table with its declared schema.
 
     With ``check`` the file footers are compared with the declared schema first, so a file
-    whose columns or types drifted fails loudly instead of being read as nulls.
+    whose columns or types drifted fails loudly instead of being read as nulls; the checked
+    scan is then used as it is. Without ``check`` the declared schema is imposed on the scan.
     """
     declared = schema if schema is not None else schemas.SOURCES.get(name)
-    path = table_path(spark, location, name)
+    found, path = _open(spark, location, name)
     if declared is None:
-        return spark.read.parquet(path)
+        return found
     if check:
-        check_schema(name, spark.read.parquet(path).schema, declared)
+        check_schema(name, found.schema, declared)
+        return found
     return spark.read.schema(declared).parquet(path)
 
 
