@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.operators.common import distinct_lines_by_id
+from storelens.operators.common import distinct_lines
 
 
 def approx_distinct(column: str, lg_k: int) -> F.Column:
@@ -69,7 +69,7 @@ def heavy_hitter_tracks(invoiceline: DataFrame, phi: float = 0.01) -> DataFrame:
     the shuffle carries at most one row per track per map task and the hot track costs no
     more than any other. Exact counts satisfy any error bound a sketch would promise.
     """
-    lines = distinct_lines_by_id(invoiceline).select("TrackId")
+    lines = distinct_lines(invoiceline).select("TrackId")
     total = lines.agg(F.count(F.lit(1))).scalar()
     return (
         lines.groupBy("TrackId")

@@ -9,13 +9,8 @@ def distinct_lines(invoiceline: DataFrame) -> DataFrame:
     """Invoice lines with repeated deliveries removed.
 
     Copies of a line are equal in every column, InvoiceLineId included, so one row per
-    InvoiceLineId is kept. The shuffle is hash-partitioned on InvoiceId: copies share their
-    InvoiceId, the de-duplication is satisfied by that partitioning, and a following join on
-    InvoiceId reuses it instead of shuffling the lines a second time.
+    InvoiceLineId is kept. The de-duplication aggregates partially before its shuffle, so
+    however many copies of one line arrive, each map task sends on at most one of them; and
+    it shuffles on the line id, which no invoice, track or customer can skew.
     """
-    return invoiceline.repartition("InvoiceId").dropDuplicates(["InvoiceId", "InvoiceLineId"])
-
-
-def distinct_lines_by_id(invoiceline: DataFrame) -> DataFrame:
-    """Invoice lines with repeated deliveries removed, for plans that never join on InvoiceId."""
     return invoiceline.dropDuplicates(["InvoiceLineId"])

@@ -37,9 +37,9 @@ def sales_lines(t: Tables, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
 
     Plan: invoices are filtered by date in the scan and joined to their customers first (the
     smaller side, and the one where the busiest account's skew is cheapest to split); the
-    de-duplicated lines, already partitioned on InvoiceId, then meet them; the track
-    attributes come last. AQE picks broadcast or sort-merge per join from measured sizes and
-    splits the hot track's partition.
+    de-duplicated lines then meet them on InvoiceId and the track attributes come last. AQE
+    picks broadcast or sort-merge per join from measured sizes and splits skewed partitions
+    (the hot track's, or an invoice with very many lines) across several tasks.
     """
     return enrich_lines(t, distinct_lines(t.invoiceline), as_of)
 

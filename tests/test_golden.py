@@ -215,3 +215,22 @@ def test_whole_months(spark):
     df = spark.createDataFrame([Row(a=ts(a), b=ts(b)) for a, b, _ in cases], "a timestamp_ntz, b timestamp_ntz")
     got = [r.m for r in df.select(whole_months("a", "b").alias("m")).collect()]
     assert got == [m for _, _, m in cases]
+
+
+def test_purchase_intervals_levels(spark):
+    # Made-up invoice times: equal times, gaps inside an hour, across hours and across days.
+    rows = [
+        (1, 1, "2021-01-01 10:00:00"), (1, 2, "2021-01-01 10:00:00"),
+        (2, 3, "2021-01-01 10:00:00"), (2, 4, "2021-01-01 10:30:00"), (2, 5, "2021-01-01 12:00:00"),
+        (2, 6, "2021-01-03 12:00:00"), (2, 7, "2021-01-03 12:00:00"),
+        (3, 8, "2021-01-01 23:59:59"), (3, 9, "2021-01-02 00:00:01"),
+        (4, 10, "2021-02-01 00:00:00"),
+    ]
+    sd = spark.createDataFrame(
+        [(c, i, ts(t)) for c, i, t in rows], "CustomerId bigint, InvoiceId bigint, InvoiceDate timestamp_ntz"
+    )
+    got = {r.CustomerId: (r.invoices, r.mean_gap_days, r.max_gap_days) for r in customers.purchase_intervals(sd).collect()}
+    assert set(got) == {1, 2, 3}
+    assert got[1] == (2, 0.0, 0.0)
+    assert got[2][0] == 5 and got[2][1] == pytest.approx((2 + 2 / 24) / 4) and got[2][2] == pytest.approx(2.0)
+    assert got[3][0] == 2 and got[3][2] == pytest.approx(2 / 86400)
