@@ -7,7 +7,12 @@ from pyspark.sql import SparkSession
 #: Settings the jobs rely on. AQE re-plans joins from measured sizes, coalesces small shuffle
 #: partitions and splits skewed ones (one track and one account carry a large share of the
 #: sales); times are zoneless, but a fixed session zone keeps any conversion repeatable.
+#: Streaming state (line ids already seen, per-invoice sums) lives in RocksDB on local disk
+#: with checkpointed changelogs, so it can outgrow executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
