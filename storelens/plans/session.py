@@ -7,9 +7,15 @@ from pyspark.sql import SparkSession
 #: Settings the jobs rely on. AQE re-plans joins from measured sizes, coalesces small shuffle
 #: partitions and splits skewed ones (one track and one account carry a large share of the
 #: sales); times are zoneless, but a fixed session zone keeps any conversion repeatable.
+#: Join strategies are picked from measured sizes only: without table statistics the
+#: planner's estimate of a join's output is unreliable and can choose to broadcast the fact
+#: side, so static broadcasting is off and AQE broadcasts a side once its shuffle shows it is
+#: under 64 MB (explicit hints on size-checked lookups still apply).
 #: Streaming state (line ids already seen, per-invoice sums) lives in RocksDB on local disk
 #: with checkpointed changelogs, so it can outgrow executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
