@@ -17,7 +17,8 @@ def not_in(left: DataFrame, left_key: str, right: DataFrame, right_key: str) ->
     their distinct values (partially aggregated before the shuffle) and met with an ordinary
     ``left_anti`` join whose strategy AQE picks from measured sizes. The two facts the null
     rules need, whether ``right`` is empty and whether it holds a null, come from one global
-    aggregate evaluated once as a scalar subquery.
+    aggregate (a single pass over the key column, combined per task before its one-row
+    shuffle) evaluated once as a scalar subquery.
     """
     key = F.col(right_key)
     state = right.agg(

@@ -69,13 +69,9 @@ def heavy_hitter_tracks(invoiceline: DataFrame, phi: float = 0.01) -> DataFrame:
     the shuffle carries at most one row per track per map task and the hot track costs no
     more than any other. Exact counts satisfy any error bound a sketch would promise.
     """
-    lines = distinct_lines(invoiceline).select("TrackId")
-    total = lines.agg(F.count(F.lit(1))).scalar()
-    return (
-        lines.groupBy("TrackId")
-        .agg(F.count(F.lit(1)).alias("lines_estimate"))
-        .where(F.col("lines_estimate") > total * F.lit(phi))
-    )
+    per_track = distinct_lines(invoiceline).groupBy("TrackId").agg(F.count(F.lit(1)).alias("lines_estimate"))
+    total = per_track.agg(F.sum("lines_estimate")).scalar()
+    return per_track.where(F.col("lines_estimate") > total * F.lit(phi))
 
 
 def keep_sample(key: str, fraction: float, seed: int) -> F.Column:
