@@ -8,7 +8,7 @@ set aside with their reasons in a quarantine folder per table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.sources import schemas
@@ -39,8 +39,9 @@ def validate_sources(
 ) -> DataFrame:
     """Profile every source table and quarantine its bad rows; return one row per table.
 
-    Each table is read once for the quarantine write, and the row, null-key and dangling
-    counts are observed during that same pass; repeated rows come from one distinct count.
+    Per table: one pass writes the quarantined rows, one aggregate counts rows, null keys
+    and dangling references, and one distinct count gives the repeated rows. The report is
+    one row per table, built from those counts.
     """
     names = tables or list(schemas.SOURCES)
     frames = {name: read_table(spark, location, name) for name in schemas.SOURCES}
@@ -57,20 +58,17 @@ def validate_sources(
         reasons = [F.when(null_key, F.lit("null key")), *dangling]
         flagged = flagged.withColumn("reason", F.concat_ws("; ", *reasons))
         bad = F.col("reason") != ""
-        seen = Observation(f"profile_{name}")
-        observed = flagged.observe(
-            seen,
+        flagged.where(bad).select(*columns, "reason").write.mode("overwrite").parquet(
+            f"{quarantine.rstrip('/')}/{name}"
+        )
+        profile = flagged.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(null_key).alias("null_keys"),
             F.count_if(F.col("reason").rlike("dangling")).alias("dangling_refs"),
-        )
-        observed.where(bad).select(*columns, "reason").write.mode("overwrite").parquet(
-            f"{quarantine.rstrip('/')}/{name}"
-        )
-        metrics = seen.get
+        ).first()
         distinct_rows = df.distinct().count()
         report.append(
-            (name, metrics["rows"], metrics["null_keys"], metrics["rows"] - distinct_rows, metrics["dangling_refs"])
+            (name, profile["rows"], profile["null_keys"], profile["rows"] - distinct_rows, profile["dangling_refs"])
         )
     return spark.createDataFrame(
         report,
