@@ -382,16 +382,9 @@ def append_keyed_rows(spark: SparkSession, location: str, target: str | None = N
     """
     t = _tables(spark, location)
     folder = target or f"{fresh_dir(spark, 'warehouse')}/invoiceline"
-    existing = t.invoiceline.select("InvoiceLineId")
-    previous = sinks.read_if_exists(spark, folder, schemas.INVOICELINE)
-    if previous is not None:
-        existing = existing.unionByName(previous.select("InvoiceLineId"))
-    last = existing.agg(F.coalesce(F.max("InvoiceLineId"), F.lit(0)).alias("m")).first()["m"]
-    keyed = sinks.number_rows(t.new_invoiceline, int(last), "InvoiceLineId").select(
-        *schemas.INVOICELINE.fieldNames()
+    return sinks.append_with_new_keys(
+        t.new_invoiceline, folder, "InvoiceLineId", schemas.INVOICELINE, existing=t.invoiceline
     )
-    keyed.write.mode("append").parquet(folder)
-    return spark.read.schema(schemas.INVOICELINE).parquet(folder).where(F.col("InvoiceLineId") > last)
 
 
 # Baskets and graphs ------------------------------------------------------------------------

@@ -56,6 +56,25 @@ def number_rows(df: DataFrame, start: F.Column | int, key: str) -> DataFrame:
     )
 
 
+def append_with_new_keys(batch: DataFrame, path: str, key: str, schema: StructType, existing: DataFrame | None = None) -> DataFrame:
+    """Append ``batch`` to the table at ``path``, giving each row a new ``key`` after the
+    largest one in the table (and in ``existing``, rows the table continues); returns the
+    appended rows. Inserts of customers, tracks or invoice lines all work this way, like an
+    auto-increment column; one writer at a time per table.
+    """
+    spark = batch.sparkSession
+    keys = [df.select(key) for df in (read_if_exists(spark, path, schema), existing) if df is not None]
+    last = 0
+    if keys:
+        union = keys[0]
+        for more in keys[1:]:
+            union = union.unionByName(more)
+        last = union.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+    keyed = number_rows(batch, int(last), key).select(*schema.fieldNames())
+    keyed.write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path).where(F.col(key) > last)
+
+
 def append_quality_log(report: DataFrame, path: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Append check results to the audit log at ``path`` and return the rows appended.
 

@@ -234,3 +234,48 @@ def test_purchase_intervals_levels(spark):
     assert got[1] == (2, 0.0, 0.0)
     assert got[2][0] == 5 and got[2][1] == pytest.approx((2 + 2 / 24) / 4) and got[2][2] == pytest.approx(2.0)
     assert got[3][0] == 2 and got[3][2] == pytest.approx(2 / 86400)
+
+
+def _append(spark, base_rows, name, new_rows, key):
+    """Write a table, append ``new_rows`` (without keys) with fresh keys, read it back."""
+    import tempfile
+
+    from storelens.sources.sinks import append_with_new_keys
+
+    path = tempfile.mkdtemp(prefix=f"{name}-") + f"/{name}"
+    schema = schemas.SOURCES[name]
+    frame(spark, schema, base_rows).write.parquet(path)
+    added = append_with_new_keys(frame(spark, schema, new_rows), path, key, schema)
+    return spark.read.parquet(path), added.collect()
+
+
+def test_inserted_customer_appears_as_churn(spark, base):
+    # A made-up customer with accented text, a known agent and no invoices.
+    newcomer = dict(FirstName="Luís", LastName="Gonçalves", Company="Empresa São José", SupportRepId=1)
+    patron, added = _append(spark, base["patron"], "patron", [newcomer], "CustomerId")
+    assert [r.CustomerId for r in added] == [7]
+    t = tables(spark, base).replace(patron=patron)
+    got = {r.CustomerId: r for r in customers.customer_summary(t, AS_OF).collect()}
+    row = got[7]
+    assert (row.CustomerName, row.status, row.TotalInvoices, row.TotalTracks, row.TotalSales) == (
+        "Luís Gonçalves", "churn", 0, 0, None)
+
+
+def test_inserted_track_appears_unsold(spark, base):
+    song = dict(Name="Made-up song", AlbumId=1, MediaTypeId=1, GenreId=1, Milliseconds=209684, UnitPrice=d("0.99"))
+    track, added = _append(spark, base["track"], "track", [song], "TrackId")
+    new_id = added[0].TrackId
+    assert new_id == 6
+    t = tables(spark, base).replace(track=track)
+    row = {r.trackId: r for r in products.product_summary(t).collect()}[new_id]
+    assert (row.seconds, row.TotalInvoices, row.TotalCustomers, row.Playlists, row.TotalSales, row.TotalQty) == (
+        210, 0, 0, None, None, None)
+
+
+def test_inserted_line_unbalances_its_invoice(spark, base):
+    line = dict(InvoiceId=10, TrackId=2, UnitPrice=d("0.99"), Quantity=1)
+    lines, added = _append(spark, base["invoiceline"], "invoiceline", [line], "InvoiceLineId")
+    assert [r.InvoiceLineId for r in added] == [108]
+    t = tables(spark, base).replace(invoiceline=lines)
+    assert sales.sales_detail(t, AS_OF).count() == 8
+    assert quality.check_invoice_totals(t).first().result == 2
