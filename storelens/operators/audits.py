@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from storelens import DEFAULT_AS_OF
 from storelens.functions.expressions import DateLike, line_amount, midnight
 from storelens.functions.joins import not_in
-from storelens.operators.common import distinct_lines
 from storelens.sources.tables import Tables
 
 PATRON_COLUMNS = [
@@ -108,7 +107,7 @@ def reconcile_customer_summary(
     sources over invoices dated strictly before midnight of ``as_of`` that have lines."""
     invoices = t.invoice.where(F.col("InvoiceDate") < midnight(as_of)).select("InvoiceId", "CustomerId")
     recomputed = (
-        distinct_lines(t.invoiceline)
+        t.lines()
         .join(invoices, "InvoiceId")
         .groupBy("CustomerId")
         .agg(
@@ -138,7 +137,7 @@ def customer_total_sales(t: Tables, customer_id: int = 4) -> DataFrame:
     """One customer's revenue over all their invoices at any date, as one row (null if none)."""
     invoices = t.invoice.where(F.col("CustomerId") == customer_id).select("InvoiceId")
     return (
-        distinct_lines(t.invoiceline)
+        t.lines()
         .join(invoices, "InvoiceId", "left_semi")
         .agg(F.sum(line_amount()).alias("TotalSales"))
     )

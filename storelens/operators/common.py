@@ -2,15 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from storelens.sources.tables import distinct_lines
 
-
-def distinct_lines(invoiceline: DataFrame) -> DataFrame:
-    """Invoice lines with repeated deliveries removed.
-
-    Copies of a line are equal in every column, InvoiceLineId included, so one row per
-    InvoiceLineId is kept. The de-duplication aggregates partially before its shuffle, so
-    however many copies of one line arrive, each map task sends on at most one of them; and
-    it shuffles on the line id, which no invoice, track or customer can skew.
-    """
-    return invoiceline.dropDuplicates(["InvoiceLineId"])
+__all__ = ["distinct_lines"]

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from storelens import DEFAULT_AS_OF
 from storelens.functions.expressions import DateLike, is_missing, line_amount, midnight
-from storelens.operators.common import distinct_lines
 from storelens.sources.tables import Tables
 
 # The labels the checks log under, in the order a run logs them.
@@ -66,7 +65,7 @@ def check_missing_artist(album: DataFrame) -> DataFrame:
 
 def _line_totals(t: Tables) -> DataFrame:
     """Per invoice with lines: the exact sum of price times quantity over its distinct lines."""
-    return distinct_lines(t.invoiceline).groupBy("InvoiceId").agg(
+    return t.lines().groupBy("InvoiceId").agg(
         F.sum(line_amount()).alias("LineTotal")
     )
 
@@ -151,7 +150,7 @@ def duplicate_line_rows(invoiceline: DataFrame) -> DataFrame:
 
 def orphan_invoice_lines(t: Tables) -> DataFrame:
     """Distinct invoice lines whose invoice does not exist."""
-    return distinct_lines(t.invoiceline).join(
+    return t.lines().join(
         t.invoice.select("InvoiceId"), "InvoiceId", "left_anti"
     ).select("InvoiceLineId", "InvoiceId", "TrackId", "UnitPrice", "Quantity")
 
@@ -239,7 +238,7 @@ def dropped_rows_report(t: Tables, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame
         .withColumn("invoice", F.lit(True))
     )
     lines = (
-        distinct_lines(t.invoiceline)
+        t.lines()
         .select("InvoiceId", "TrackId")
         .join(invoices, "InvoiceId", "left")
         .join(_present(t.track, "TrackId", "track"), "TrackId", "left")

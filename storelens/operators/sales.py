@@ -16,7 +16,6 @@ from storelens.functions.expressions import (
     month_start_text,
     whole_months,
 )
-from storelens.operators.common import distinct_lines
 from storelens.sources.tables import Tables
 
 #: Columns of the sales detail snapshot, in order.
@@ -41,7 +40,7 @@ def sales_lines(t: Tables, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
     picks broadcast or sort-merge per join from measured sizes and splits skewed partitions
     (the hot track's, or an invoice with very many lines) across several tasks.
     """
-    return enrich_lines(t, distinct_lines(t.invoiceline), as_of)
+    return enrich_lines(t, t.lines(), as_of)
 
 
 def enrich_lines(t: Tables, lines: DataFrame, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:

@@ -79,6 +79,17 @@ def read_table(
     return spark.read.schema(declared).parquet(path)
 
 
+def distinct_lines(invoiceline: DataFrame) -> DataFrame:
+    """Invoice lines with repeated deliveries removed: one row per InvoiceLineId.
+
+    Copies of a line are equal in every column, so one row per id is kept. The
+    de-duplication aggregates partially before its shuffle, so however many copies of one
+    line arrive, each map task sends on at most one of them; and it shuffles on the line id,
+    which no invoice, track or customer can skew.
+    """
+    return invoiceline.dropDuplicates(["InvoiceLineId"])
+
+
 class Tables:
     """The source tables an operator may read, loaded on first use.
 
@@ -117,4 +128,26 @@ class Tables:
         """A copy in which the given tables are replaced, the rest still loaded lazily."""
         copy = Tables(self._frames, self._loader)
         copy._frames.update(frames)
+        if "invoiceline" in frames:
+            copy._frames.pop(_DISTINCT_LINES, None)
         return copy
+
+    def lines(self) -> DataFrame:
+        """Invoice lines with repeated deliveries removed (see :func:`distinct_lines`).
+
+        Built once per ``Tables``, so every use in one plan is the same subplan and its
+        exchange is reused.
+        """
+        if _DISTINCT_LINES not in self._frames:
+            self._frames[_DISTINCT_LINES] = distinct_lines(self.invoiceline)
+        return self._frames[_DISTINCT_LINES]
+
+    def with_distinct_lines(self, lines: DataFrame) -> "Tables":
+        """A copy whose de-duplicated invoice lines are ``lines`` (already one row per id),
+        e.g. a materialised copy shared by several jobs of one run."""
+        copy = Tables(self._frames, self._loader)
+        copy._frames[_DISTINCT_LINES] = lines
+        return copy
+
+
+_DISTINCT_LINES = "__distinct_lines"
