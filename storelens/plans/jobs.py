@@ -67,20 +67,24 @@ def product_summary_refresh(
 def customer_summary_corrected(
     spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF
 ) -> DataFrame:
+    """The customer summary with the support agent's own name in EmployeeName."""
     return customers.customer_summary(_tables(spark, location), as_of, corrected=True)
 
 
 def product_summary_corrected(spark: SparkSession, location: str) -> DataFrame:
+    """The product summary with TotalInvoices counting distinct invoices, not lines."""
     return products.product_summary(_tables(spark, location), corrected=True)
 
 
 def customer_status(
     spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF, churn_months: int = 6
 ) -> DataFrame:
+    """Active-or-churn status and last purchase of each summarized customer."""
     return customers.customer_status(_tables(spark, location), as_of, churn_months)
 
 
 def track_playlists(spark: SparkSession, location: str) -> DataFrame:
+    """Per track, the distinct names of its playlists as one comma-separated text."""
     return products.track_playlists(_tables(spark, location))
 
 
@@ -107,28 +111,33 @@ def sales_detail_month_partitions(
 
 
 def monthly_sales(spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Revenue, distinct tracks and distinct customers per month of the sales detail."""
     return sales.monthly_sales(_sales(spark, location, as_of))
 
 
 def month_over_month_report(
     spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Each monthly measure beside its value for the previous month with sales."""
     return sales.month_over_month(_sales(spark, location, as_of))
 
 
 def customer_cohorts(spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Per sales line, the buyer's first-purchase month and whole months since then."""
     return sales.customer_cohorts(_sales(spark, location, as_of))
 
 
 def cohort_retention_report(
     spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Distinct customers per first-purchase month and months since the first purchase."""
     return sales.cohort_retention(_sales(spark, location, as_of))
 
 
 def cohort_revenue_retention(
     spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Customers and revenue per first-purchase month and months since the first purchase."""
     return sales.cohort_revenue_retention(_sales(spark, location, as_of))
 
 
@@ -139,12 +148,14 @@ def period_retention(
     base: tuple[DateLike, DateLike] = ("2021-01-01", "2021-01-31"),
     later: tuple[DateLike, DateLike] = ("2021-04-01", "2021-04-30"),
 ) -> DataFrame:
+    """Customers who bought in both of two date ranges."""
     return sales.period_retention(_sales(spark, location, as_of), base, later)
 
 
 def revenue_by_genre_month(
     spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Lines, quantity and revenue per month and genre."""
     t = _tables(spark, location)
     return products.revenue_by_genre_month(t, sales.sales_lines(t, as_of))
 
@@ -152,6 +163,7 @@ def revenue_by_genre_month(
 def top_artists_by_revenue(
     spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF, k: int = 10
 ) -> DataFrame:
+    """The k artists with the highest credited revenue."""
     t = _tables(spark, location)
     return products.top_artists_by_revenue(t, sales.sales_lines(t, as_of), k)
 
@@ -159,16 +171,19 @@ def top_artists_by_revenue(
 def top_tracks_per_month(
     spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF, k: int = 10
 ) -> DataFrame:
+    """The k best-selling tracks by revenue in each month."""
     return products.top_tracks_per_month(_sales(spark, location, as_of), k)
 
 
 def customer_rfm_values(
     spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Recency, frequency and monetary value of each buying customer."""
     return customers.customer_rfm_values(_sales(spark, location, as_of), as_of)
 
 
 def playlist_summary(spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Per playlist, its existing tracks and the revenue of their sales lines."""
     t = _tables(spark, location)
     return products.playlist_summary(t, sales.sales_lines(t, as_of))
 
@@ -176,16 +191,19 @@ def playlist_summary(spark: SparkSession, location: str, as_of: DateLike = DEFAU
 def revenue_rollup_country_genre(
     spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Revenue by country and genre with country subtotals and a grand total."""
     return products.revenue_rollup_country_genre(_sales(spark, location, as_of))
 
 
 def purchase_intervals(spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Per repeat customer, the mean and longest gap in days between purchases."""
     return customers.purchase_intervals(_sales(spark, location, as_of))
 
 
 def media_type_sales_share(
     spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Revenue per media type and its share of all revenue."""
     t = _tables(spark, location)
     return products.media_type_sales_share(t, sales.sales_lines(t, as_of))
 
@@ -193,21 +211,25 @@ def media_type_sales_share(
 def first_purchase_tracks(
     spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Per track, the customers whose first purchase included it."""
     return products.first_purchase_tracks(_sales(spark, location, as_of))
 
 
 def support_rep_performance(
     spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Customers, buyers, invoices and revenue per support agent."""
     t = _tables(spark, location)
     return customers.support_rep_performance(t, sales.sales_lines(t, as_of))
 
 
 def revenue_by_country(spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Buyers, invoices and revenue per customer country."""
     return customers.revenue_by_country(_sales(spark, location, as_of))
 
 
 def duplicate_customer_candidates(spark: SparkSession, location: str) -> DataFrame:
+    """Customers sharing a trimmed, case-folded e-mail address with another id."""
     return customers.duplicate_customer_candidates(_tables(spark, location).patron)
 
 
@@ -215,50 +237,62 @@ def duplicate_customer_candidates(spark: SparkSession, location: str) -> DataFra
 
 
 def check_album_artists(spark: SparkSession, location: str) -> DataFrame:
+    """Quality check: album ids credited to more than one artist."""
     return quality.check_album_artists(_tables(spark, location).album)
 
 
 def check_missing_album(spark: SparkSession, location: str) -> DataFrame:
+    """Quality check: tracks without an album id."""
     return quality.check_missing_album(_tables(spark, location).track)
 
 
 def check_missing_media_type(spark: SparkSession, location: str) -> DataFrame:
+    """Quality check: tracks without a media type id."""
     return quality.check_missing_media_type(_tables(spark, location).track)
 
 
 def check_missing_genre(spark: SparkSession, location: str) -> DataFrame:
+    """Quality check: tracks without a genre id."""
     return quality.check_missing_genre(_tables(spark, location).track)
 
 
 def check_missing_artist(spark: SparkSession, location: str) -> DataFrame:
+    """Quality check: distinct album rows without an artist id."""
     return quality.check_missing_artist(_tables(spark, location).album)
 
 
 def check_invoice_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Quality check: invoices whose Total differs from the sum of their lines."""
     return quality.check_invoice_totals(_tables(spark, location))
 
 
 def quality_report(spark: SparkSession, location: str) -> DataFrame:
+    """The six quality check results as one six-row table."""
     return quality.quality_report(_tables(spark, location))
 
 
 def invoice_total_discrepancies(spark: SparkSession, location: str) -> DataFrame:
+    """Each invoice whose Total differs from its lines, with both amounts."""
     return quality.invoice_total_discrepancies(_tables(spark, location))
 
 
 def dropped_rows_report(spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Source rows each snapshot leaves out, by the first reason that applies."""
     return quality.dropped_rows_report(_tables(spark, location), as_of)
 
 
 def dangling_track_references(spark: SparkSession, location: str) -> DataFrame:
+    """Tracks whose set album, media type or genre id names no row."""
     return quality.dangling_track_references(_tables(spark, location))
 
 
 def duplicate_line_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Invoice line rows delivered more than once, with their copy counts."""
     return quality.duplicate_line_rows(_tables(spark, location).invoiceline)
 
 
 def orphan_invoice_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct invoice lines whose invoice does not exist."""
     return quality.orphan_invoice_lines(_tables(spark, location))
 
 
@@ -266,61 +300,75 @@ def orphan_invoice_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def customers_with_unknown_rep(spark: SparkSession, location: str) -> DataFrame:
+    """Customers whose support agent id is NOT IN the employee ids."""
     return audits.customers_with_unknown_rep(_tables(spark, location))
 
 
 def customers_without_invoices(spark: SparkSession, location: str) -> DataFrame:
+    """Customers whose id is NOT IN the invoices' customer ids."""
     return audits.customers_without_invoices(_tables(spark, location))
 
 
 def customers_never_invoiced(spark: SparkSession, location: str) -> DataFrame:
+    """Customers with no invoice, ignoring invoices without a customer."""
     return audits.customers_never_invoiced(_tables(spark, location))
 
 
 def distinct_quantities(spark: SparkSession, location: str) -> DataFrame:
+    """The distinct quantities on invoice lines."""
     return audits.distinct_quantities(_tables(spark, location).invoiceline)
 
 
 def unsold_tracks(spark: SparkSession, location: str) -> DataFrame:
+    """Tracks whose id is NOT IN the invoice lines' track ids."""
     return audits.unsold_tracks(_tables(spark, location))
 
 
 def tracks_with_multiple_prices(spark: SparkSession, location: str) -> DataFrame:
+    """Tracks sold at more than one unit price, with the number of prices."""
     return audits.tracks_with_multiple_prices(_tables(spark, location).invoiceline)
 
 
 def track_price_list(spark: SparkSession, location: str) -> DataFrame:
+    """Per sold track, its distinct prices in ascending order as text."""
     return audits.track_price_list(_tables(spark, location).invoiceline)
 
 
 def tracks_in_multiple_playlists(spark: SparkSession, location: str) -> DataFrame:
+    """Tracks on more than one playlist, with the number of playlists."""
     return audits.tracks_in_multiple_playlists(_tables(spark, location).playlisttrack)
 
 
 def tracks_without_playlist(spark: SparkSession, location: str) -> DataFrame:
+    """Tracks with no playlist entry."""
     return audits.tracks_without_playlist(_tables(spark, location))
 
 
 def tracks_without_playlist_null_aware(spark: SparkSession, location: str) -> DataFrame:
+    """Tracks whose id is NOT IN the playlist entries' track ids."""
     return audits.tracks_without_playlist_null_aware(_tables(spark, location))
 
 
 def orphan_playlist_entries(spark: SparkSession, location: str) -> DataFrame:
+    """The playlist id of each playlist entry whose playlist does not exist."""
     return audits.orphan_playlist_entries(_tables(spark, location))
 
 
 def reconcile_customer_summary(
     spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Customers whose summary row matches a recomputation from the sources."""
     t = _tables(spark, location)
     return audits.reconcile_customer_summary(t, customers.customer_summary(t, as_of), as_of)
 
 
 def customer_total_sales(spark: SparkSession, location: str, customer_id: int = 4) -> DataFrame:
+    """One customer's revenue over all invoices at any date."""
     return audits.customer_total_sales(_tables(spark, location), customer_id)
 
 
 def reconcile_product_count(spark: SparkSession, location: str) -> DataFrame:
+    """Track rows beside product summary rows."""
     t = _tables(spark, location)
     return audits.reconcile_product_count(t.track, products.product_summary(t))
 
@@ -329,20 +377,24 @@ def reconcile_product_count(spark: SparkSession, location: str) -> DataFrame:
 
 
 def approx_track_buyers(spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Estimated distinct buyers per track (HLL sketch)."""
     return approximate.approx_track_buyers(_sales(spark, location, as_of))
 
 
 def approx_monthly_customers(
     spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Estimated distinct customers per month (HLL sketch)."""
     return approximate.approx_monthly_customers(_sales(spark, location, as_of))
 
 
 def invoice_total_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of invoice totals per year."""
     return approximate.invoice_total_quantiles(_tables(spark, location).invoice)
 
 
 def heavy_hitter_tracks(spark: SparkSession, location: str, phi: float = 0.01) -> DataFrame:
+    """Tracks on more than a share ``phi`` of all invoice lines, with line counts."""
     return approximate.heavy_hitter_tracks(_tables(spark, location).invoiceline, phi)
 
 
@@ -391,18 +443,22 @@ def append_keyed_rows(spark: SparkSession, location: str, target: str | None = N
 
 
 def basket_track_pairs(spark: SparkSession, location: str, min_support: int = 20) -> DataFrame:
+    """Track pairs bought together on at least ``min_support`` invoices."""
     return baskets.basket_track_pairs(_tables(spark, location).invoiceline, min_support)
 
 
 def frequent_track_sets(spark: SparkSession, location: str, min_share: float = 0.001) -> DataFrame:
+    """Track sets contained in at least a share ``min_share`` of all baskets."""
     return baskets.frequent_track_sets(_tables(spark, location).invoiceline, min_share)
 
 
 def track_copurchase_components(spark: SparkSession, location: str, min_support: int = 5) -> DataFrame:
+    """Connected components of the co-purchase graph."""
     return baskets.track_copurchase_components(_tables(spark, location).invoiceline, min_support)
 
 
 def track_copurchase_rank(spark: SparkSession, location: str, min_support: int = 5) -> DataFrame:
+    """PageRank of each track in the weighted co-purchase graph."""
     return baskets.track_copurchase_rank(_tables(spark, location).invoiceline, min_support)
 
 
@@ -410,28 +466,34 @@ def track_copurchase_rank(spark: SparkSession, location: str, min_support: int =
 
 
 def churn_prediction(spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Each customer's probability of buying nothing in the six months after the cutoff."""
     return models.churn_prediction(_tables(spark, location), as_of)
 
 
 def customer_segments(spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF, k: int = 4) -> DataFrame:
+    """Buying customers grouped by recency, frequency and spend."""
     return models.customer_segments(_sales(spark, location, as_of), as_of, k)
 
 
 def track_recommendations(spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+    """Up to k tracks per customer that the customer has not bought."""
     return models.track_recommendations(_sales(spark, location, as_of), k)
 
 
 def monthly_revenue_forecast(
     spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF, horizon: int = 6
 ) -> DataFrame:
+    """Monthly revenue with fitted values and a forecast of the next months."""
     return models.monthly_revenue_forecast(_sales(spark, location, as_of), horizon)
 
 
 def invoice_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Per invoice, how unusual its amount, line mix and timing are, with an alert flag."""
     return models.invoice_anomaly_scores(_tables(spark, location))
 
 
 def genre_prediction(spark: SparkSession, location: str) -> DataFrame:
+    """A suggested genre for each track without one."""
     return models.genre_prediction(_tables(spark, location))
 
 
