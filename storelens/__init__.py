@@ -14,6 +14,9 @@ Layout:
 * ``operators`` the analytics: summaries, reports, checks, audits, sketches, graphs, models
 * ``plans``     runnable jobs that read a table folder, run an operator and write results
 * ``streaming`` Structured Streaming versions of the jobs that must keep up with arrivals
+
+Start with ``storelens.plans.jobs`` (one function per result, ``job(spark, folder, ...)``)
+and ``storelens.plans.refresh`` (the daily batch: log the checks, rebuild the snapshots).
 """
 
 __all__ = ["DEFAULT_AS_OF"]
