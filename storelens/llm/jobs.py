@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.common import fold, table
+from storelens.llm.decontamination import find_contamination
+from storelens.llm.fingerprints import fingerprint, lexicon, likeness
 from storelens.llm.language_id import identify
 from storelens.llm.language_id import train as train_languages
 from storelens.llm.line_dedup import drop_shared_lines
+from storelens.llm.ordering import with_next
+from storelens.llm.packing import pack
 from storelens.llm.toxicity import score as score_toxicity
 from storelens.llm.toxicity import train as train_toxicity
+from storelens.llm.url_rules import judge
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,3 +41,53 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").select("doc_id", "toxic")
     model = train_toxicity(docs.where(~held_out).join(labels, "doc_id"))
     return score_toxicity(docs.withColumn("held_out", held_out), model).drop("text")
+
+
+#: Host, path and verdict of the rules that pages are judged by.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, its host and path, the rule that decides and whether the page is allowed."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge(table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its fingerprint, that of an edited copy, and how alike they and the next
+    document's are. The edited copy ends in the beginning of the next document instead of its
+    own last quarter."""
+    docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    words = lexicon(docs)
+    slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = with_next(fingerprint(docs, words), ["text", "fingerprint"], slots)
+    rows = rows.withColumn("n_chars", F.length("text").cast("bigint"))
+    cut = F.floor(F.col("n_chars") / 4).cast("int")
+    rows = rows.withColumn("edited", F.concat(F.left("text", F.length("text") - cut), F.left("next_text", cut)))
+    rows = rows.drop("text", "next_text")
+    rows = fingerprint(rows, words, "edited", "edited_fingerprint")
+    return rows.select(
+        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many of its words lie in benchmark passages, and a digest of the items."""
+    found = find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated",
+    )
+
+
+def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Per piece of a document, its place in a training sequence of 2048 tokens."""
+    return pack(table(spark, folder, "documents"), keep_ids=False)
