@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from storelens.plans.workspace import fresh_dir
 
 #: The ASCII white space that separates words and surrounds lines: ``[\x20\x09-\x0D]``.
 SPACE = b" \t\n\x0b\x0c\r"
+CACHED_WORDS = 500_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +32,22 @@ def materialise(df: DataFrame, label: str, *partition_by: str) -> DataFrame:
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document: crc32 of its id as text, modulo ``folds``."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def hashed_words(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
+    """A 64-bit hash per word, never 0 or 1; ``known`` remembers a bounded number of words."""
+    if len(known) > CACHED_WORDS:
+        known.clear()
+    for word in set(words).difference(known):
+        known[word] = xxhash.xxh3_64_intdigest(word) | 2
+    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+
+
+def gram_hashes(words: np.ndarray, k: int) -> np.ndarray:
+    """A hash of every k consecutive words."""
+    n = len(words) - k + 1
+    found = np.full(max(n, 0), k, np.uint64)
+    for i in range(k if n > 0 else 0):
+        found = (found ^ words[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
+        found ^= found >> np.uint64(29)
+    return found

@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from storelens.llm.common import materialise
+from storelens.llm.common import gram_hashes, hashed_words, materialise
 
 WINDOW = 10
 GRAM = 5
@@ -23,7 +22,6 @@ GRAM = 5
 BEFORE, CONTEXT = WINDOW - GRAM, 2 * WINDOW - GRAM
 #: Cells of the filter that documents' fingerprints must pass before they are shuffled.
 CELLS = 1 << 24
-CACHED_WORDS = 500_000
 #: Lower-cases A-Z and turns every other ASCII byte that is no letter or digit into a space.
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 FOUND = "struct<n_words:bigint,grams:array<struct<gram:bigint,kind:int,at:bigint,words:binary>>>"
@@ -31,23 +29,8 @@ _GRAMS = pa.list_(pa.struct([("gram", pa.int64()), ("kind", pa.int32()), ("at",
 
 
 def word_hashes(text: str | None, known: dict[bytes, int]) -> np.ndarray:
-    """One 64-bit hash per word; ``known`` remembers them up to a fixed number of words."""
-    words = (text or "").encode().translate(_WORD_BYTES).split()
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    for word in set(words).difference(known):
-        known[word] = xxhash.xxh3_64_intdigest(word) | 2  # 0 and 1 stand for "no word"
-    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-
-
-def gram_hashes(words: np.ndarray, k: int) -> np.ndarray:
-    """A hash of every k consecutive words."""
-    n = len(words) - k + 1
-    found = np.full(max(n, 0), k, np.uint64)
-    for i in range(k if n > 0 else 0):
-        found = (found ^ words[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
-        found ^= found >> np.uint64(29)
-    return found
+    """One 64-bit hash per word."""
+    return hashed_words((text or "").encode().translate(_WORD_BYTES).split(), known)
 
 
 def winnow(grams: np.ndarray, width: int) -> np.ndarray:

@@ -12,6 +12,7 @@ from storelens.llm.fingerprints import fingerprint, lexicon, likeness
 from storelens.llm.language_id import identify
 from storelens.llm.language_id import train as train_languages
 from storelens.llm.line_dedup import drop_shared_lines
+from storelens.llm.ngram_join import group_near_duplicates
 from storelens.llm.ordering import with_next
 from storelens.llm.packing import pack
 from storelens.llm.toxicity import score as score_toxicity
@@ -91,3 +92,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Per piece of a document, its place in a training sequence of 2048 tokens."""
     return pack(table(spark, folder, "documents"), keep_ids=False)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its number of distinct word 5-grams and its group of near duplicates."""
+    return group_near_duplicates(table(spark, folder, "documents"))
