@@ -12,6 +12,7 @@ from storelens.llm.fingerprints import fingerprint, lexicon, likeness
 from storelens.llm.language_id import identify
 from storelens.llm.language_id import train as train_languages
 from storelens.llm.line_dedup import drop_shared_lines
+from storelens.llm.lm_score import score as score_language
 from storelens.llm.ngram_join import group_near_duplicates
 from storelens.llm.ordering import with_next
 from storelens.llm.packing import pack
@@ -97,3 +98,11 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its number of distinct word 5-grams and its group of near duplicates."""
     return group_near_duplicates(table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its log10 probability by word frequencies and by the mixing model; nine of
+    ten folds are learned from."""
+    held_out = fold(F.col("doc_id"), 10) == 0
+    found = score_language(table(spark, folder, "documents"), ~held_out)
+    return found.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
