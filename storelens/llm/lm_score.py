@@ -254,20 +254,22 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
             found[unseen] = (np.log10(new) + spelling.value.log10([names[i] for i in unseen]))[:, None]
         return np.column_stack([np.log10((every + 0.1) / (total + 0.1 * (distinct + 1))), every > 0, found])
 
-    def by_kind(table: pa.Table) -> dict[bytes, np.ndarray]:
-        counts: dict[bytes, np.ndarray] = {}
-        for word, kind, count in zip(*(table[c].to_pylist() for c in ("word", "kind", "count"))):
-            counts.setdefault(word, np.zeros(KINDS))[kind] += count
+    def by_kind(place: dict[bytes, int], table: pa.Table) -> np.ndarray:
+        """Counts by kind of the words in ``place``, one row each."""
+        counts = np.zeros((len(place), KINDS))
+        row = np.array([place.get(word, -1) for word in table["word"].to_pylist()], np.int64)
+        kind, count = table["kind"].to_numpy()[row >= 0], table["count"].to_numpy()[row >= 0]
+        counts[row[row >= 0], kind] = count
         return counts
 
     often = words.where(F.col("count") >= max(1, FREQUENT * total)).select("word")
-    common = by_kind(vocabulary.join(often, "word").toArrow())
-    values = known(list(common), np.array(list(common.values()))) if common else []
-    frequent = docs.sparkSession.sparkContext.broadcast(dict(zip(common, values)))
+    common = vocabulary.join(often, "word").toArrow()
+    names = {word: i for i, word in enumerate(dict.fromkeys(common["word"].to_pylist()))}
+    frequent = docs.sparkSession.sparkContext.broadcast((names, known(list(names), by_kind(names, common))))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per part: rarer words, who has them how often, and the sums of frequent words."""
-        table, number = frequent.value, TaskContext.get().partitionId() << 32
+        (table, values), number = frequent.value, TaskContext.get().partitionId() << 32
         for batch in batches:
             for start in range(0, batch.num_rows, 5000):
                 piece = batch.slice(start, 5000)
@@ -275,14 +277,16 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
                 word, owner, times, docs_here, kinds = [], [], [], [], []
                 for i, (doc_id, text, training_row) in enumerate(zip(*(piece[c] for c in ("doc_id", "text", "training")))):
                     found = tokens(text.as_py())
-                    sums = np.zeros(2 + KINDS)
+                    here, often_here = [], []
                     for w, n in Counter(found).items():
-                        if (value := table.get(w)) is not None:
-                            sums += value * n
+                        if (row := table.get(w)) is not None:
+                            here.append(row)
+                            often_here.append(n)
                         else:
                             word.append(index.setdefault(w, len(index)))
                             owner.append(i)
                             times.append(n)
+                    sums = np.array(often_here, np.float64) @ values[np.array(here, np.int64)]
                     kinds.append(int((sums[2:] + kind_cost).argmax()))
                     sums = (sums[0], sums[2 + kinds[-1]] + kind_cost[kinds[-1]], sums[1])
                     docs_here.append((number + i, doc_id.as_py(), training_row.as_py(), len(found), sum(map(len, found)) + len(found) - 2, *sums))
@@ -309,10 +313,8 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
 
     def answer(sent: pa.Table, held: pa.Table) -> pa.Table:
         """Partial sums per document for the words of one part."""
-        counts, none = by_kind(held), np.zeros(KINDS)
-        names = list({w for found in sent["words"].to_pylist() for w in found})
-        values = known(names, np.array([counts.get(w, none) for w in names])) if names else np.zeros((0, 2 + KINDS))
-        place = {w: i for i, w in enumerate(names)}
+        place = {w: i for i, w in enumerate({w for found in sent["words"].to_pylist() for w in found})}
+        values = known(list(place), by_kind(place, held))
         lines = [line for found in sent["lines"].to_pylist() for line in found]
         numbers = [np.array([line["row"] for line in lines], np.int64)]
         sums = [np.array([[line["base"], line["score"], line["known"]] for line in lines], np.float64).reshape(-1, 3)]

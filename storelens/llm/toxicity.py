@@ -28,17 +28,33 @@ FEATURES = 1 << 18
 SHARPNESS = 5
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _SPACED_OUT = re.compile(r"(?<![^\W\d_])(?:[^\W\d_][ .\-*_]){3,}[^\W\d_](?![^\W\d_])")
-_SENTENCE_END = re.compile(r"[.!?]\s+|\n+")
+#: Stands between sentences in a list of words.
+BREAK = "\0"
+#: Words whose letter subsequences are mostly unknown to all landmarks count as unlike them.
+LEAST_KNOWN = 0.4
 CACHED_WORDS = 500_000
 
 
-def sentences(text: str) -> list[list[str]]:
-    """The text's sentences as lists of lower-case words without inserted marks or digits.
+def words_of(text: str) -> list[str]:
+    """The text's lower-case words, with ``BREAK`` after each sentence but the last.
 
     Letters spelled out one by one (``i d i o t``) are joined to a word.
     """
-    joined = _SPACED_OUT.sub(lambda m: _NOT_LETTERS.sub("", m[0]), text.lower())
-    return [part.split() for part in _SENTENCE_END.split(joined)]
+    joined = _SPACED_OUT.sub(lambda m: _NOT_LETTERS.sub("", m[0]), text.lower().replace(BREAK, " "))
+    for end in (". ", "! ", "? ", "\n"):
+        joined = joined.replace(end, f" {BREAK} ")
+    return joined.split()
+
+
+def sentences(text: str) -> list[list[str]]:
+    """The text's sentences as lists of words; sentences without words are left out."""
+    found: list[list[str]] = [[]]
+    for word in words_of(text):
+        if word == BREAK:
+            found.append([])
+        else:
+            found[-1].append(word)
+    return [sentence for sentence in found if sentence]
 
 
 def subsequence_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,6 +98,9 @@ class ToxicityModel:
         for start in range(0, len(words), 2048):
             part = words[start : start + 2048]
             rows, features, weights = subsequence_features(part)
+            near, every = np.bincount(rows, weights**2 * (self.place[features] > 0), len(part)), np.bincount(rows, weights**2, len(part))
+            similar = (near >= LEAST_KNOWN**2 * every)[rows]
+            rows, features, weights = rows[similar], features[similar], weights[similar]
             # Equal subsequences at several places add up before squaring.
             keys, where = np.unique(rows.astype(np.int64) * FEATURES + features, return_inverse=True)
             sums = np.bincount(where, weights).astype(np.float32)
@@ -96,29 +115,29 @@ class ToxicityModel:
                 out[start + found] = kernel**SHARPNESS
         return out @ self.whiten
 
-    def word_scores(self, words: list[str]) -> np.ndarray:
-        """SVM contributions of words, remembered between calls up to a fixed number of words."""
-        new = list({w for w in words if w not in self.cache})
-        if new:
-            if len(self.cache) + len(new) > CACHED_WORDS:
-                self.cache.clear()
-                new = list(set(words))
-            self.cache.update(zip(new, (self.vectors(new) @ self.weights).tolist()))
-        return np.array([self.cache[w] for w in words], np.float32)
+    def remember(self, words: set[str]) -> None:
+        """Score those of ``words`` that are not yet known; a bounded number of words is kept."""
+        new = words.difference(self.cache)
+        if len(self.cache) + len(new) > CACHED_WORDS:
+            self.cache.clear()
+            new = words
+        self.cache.update(zip(names := list(new), (self.vectors(names) @ self.weights).tolist()))
+        self.cache[BREAK] = float("nan")
 
     def evidence(self, texts: list[str | None]) -> np.ndarray:
         """Two numbers per text: its worst sentence's SVM margin, and how densely words that
         count as toxic lie in the whole text. Texts without words have only the bias."""
-        split = [sentences(text or "") for text in texts]
-        scores = self.word_scores([w for text in split for sentence in text for w in sentence])
-        sizes = np.array([len(sentence) for text in split for sentence in text])
-        total, dense = (np.concatenate([[0.0], np.cumsum(x, dtype=np.float64)]) for x in (scores, np.maximum(scores, 0)))
-        ends = np.cumsum(sizes)
-        starts = np.cumsum([0] + [len(text) for text in split[:-1]])
-        words = np.add.reduceat(sizes, starts)
-        last = np.cumsum(words)
-        density = (dense[last] - dense[last - words]) / np.sqrt(np.maximum(words, 1))
-        return np.stack([np.maximum.reduceat(total[ends] - total[ends - sizes], starts) + self.bias, density], axis=1)
+        found = []
+        for start in range(0, len(texts), 200):
+            split = [[*words_of(text or ""), BREAK] for text in texts[start : start + 200]]
+            self.remember(set().union(*split))
+            for words in split:
+                scores = np.fromiter(map(self.cache.__getitem__, words), np.float64, len(words))
+                ends = np.flatnonzero(np.isnan(scores))
+                scores[ends] = 0
+                dense = np.maximum(scores, 0).sum() / np.sqrt(max(len(scores) - len(ends), 1))
+                found.append((np.diff(np.cumsum(scores)[ends], prepend=0).max() + self.bias, dense))
+        return np.array(found, np.float64).reshape(-1, 2)
 
     def probability(self, texts: list[str | None]) -> np.ndarray:
         """Calibrated probability of the toxic label."""
@@ -186,7 +205,7 @@ def fit(sample: list[tuple[int, str]], sizes: dict[int, int], landmarks: int) ->
 
     x, owner = [], []
     for start in range(0, len(sample), 200):
-        part = [(label, number, s) for number, (label, text) in enumerate(sample[start : start + 200], start) for s in sentences(text) if s]
+        part = [(label, number, s) for number, (label, text) in enumerate(sample[start : start + 200], start) for s in sentences(text)]
         place_of = {w: i for i, w in enumerate(dict.fromkeys(w for _, _, s in part for w in s))}
         vectors = model.vectors(list(place_of))
         x += [vectors[[place_of[w] for w in s]].sum(axis=0) for _, _, s in part]
@@ -203,7 +222,7 @@ def fit(sample: list[tuple[int, str]], sizes: dict[int, int], landmarks: int) ->
         score = x @ model.weights + model.bias
     model.cache.clear()
 
-    evidence = np.concatenate([model.evidence([text]) for _, text in sample])
+    evidence = model.evidence([text for _, text in sample])
     target = np.array([float(label) for label, _ in sample])
     weight = np.array([sizes[label] / max(len(texts[label]), 1) for label, _ in sample]) / sum(sizes.values())
     z, theta = np.hstack([evidence, np.ones((len(evidence), 1))]), np.zeros(3)
@@ -226,10 +245,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
 
     @arrow_udf("double")
     def probability(texts: pa.Array) -> pa.Array:
-        model, found = shared.value, []
-        for start in range(0, len(texts), 200):
-            found.append(model.probability(texts[start : start + 200].to_pylist()))
-        return pa.array(np.concatenate(found) if found else [], pa.float64())
+        return pa.array(shared.value.probability(texts.to_pylist()), pa.float64())
 
     scored: Column = probability(text)
     return docs.withColumn("score", scored).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
