@@ -17,7 +17,7 @@ from storelens.operators import approximate, audits, baskets, customers, models,
 from storelens.plans import refresh
 from storelens.plans.workspace import fresh_dir
 from storelens.sources import schemas, sinks, validation
-from storelens.sources.tables import Tables
+from storelens.sources.tables import Tables, read_table
 from storelens.streaming import appends as stream_appends
 from storelens.streaming import checks as stream_checks
 from storelens.streaming import sales as stream_sales
@@ -484,7 +484,7 @@ def monthly_revenue_forecast(
     spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF, horizon: int = 6
 ) -> DataFrame:
     """Monthly revenue with fitted values and a forecast of the next months."""
-    return models.monthly_revenue_forecast(_sales(spark, location, as_of), horizon)
+    return models.monthly_revenue_forecast(_sales(spark, location, as_of), horizon, as_of)
 
 
 def invoice_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
@@ -551,6 +551,11 @@ def streaming_quality_counts(
 # The daily batch ---------------------------------------------------------------------------
 
 
+def latest_quality_log(spark: SparkSession, location: str, n: int = 10) -> DataFrame:
+    """The ``n`` newest rows of the quality log, newest first."""
+    return sinks.latest_log_rows(read_table(spark, location, "logs", check=False), n)
+
+
 def daily_refresh(
     spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF, target: str | None = None
 ) -> DataFrame:

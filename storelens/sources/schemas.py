@@ -113,6 +113,3 @@ REFERENCES: dict[tuple[str, str], tuple[str, str]] = {
     ("playlisttrack", "PlaylistId"): ("playlist", "PlaylistId"),
     ("playlisttrack", "TrackId"): ("track", "TrackId"),
 }
-
-#: Lookups that stay a fixed, small size however much the store grows.
-FIXED_LOOKUPS = frozenset({"employee", "mediatype", "genre"})

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storelens.plans.workspace import cut_lineage
 from storelens.sources import schemas
 
 
@@ -37,10 +38,10 @@ def number_rows(df: DataFrame, start: F.Column | int, key: str) -> DataFrame:
     Rows are numbered inside each input partition, and each partition is offset by the row
     counts of the partitions before it; the offsets come from a table with one row per
     partition. No step gathers the rows themselves in one place, so any batch size works.
-    The partition id is taken once, in the stage that reads the rows, so a retried task
-    numbers the same rows the same way.
+    The rows are written to the shared checkpoint folder together with their partition id,
+    so the numbering and the counts agree on it however the batch was computed.
     """
-    base = df.withColumn("__part", F.spark_partition_id())
+    base = cut_lineage(df.withColumn("__part", F.spark_partition_id()))
     within = Window.partitionBy("__part").orderBy(*[F.col(c).asc_nulls_first() for c in df.columns])
     numbered = base.withColumn("__row", F.row_number().over(within))
     sizes = base.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
@@ -100,18 +101,19 @@ def append_quality_log(report: DataFrame, path: str, run_ts: dt.datetime | None
 
 def latest_log_rows(log: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` newest log rows, newest first."""
-    return log.orderBy(F.desc("created_at"), F.desc("id")).limit(n)
+    return log.orderBy(F.desc_nulls_last("created_at"), F.desc("id")).limit(n)
 
 
 def write_month_partitions(df: DataFrame, path: str, ts_column: str = "InvoiceDate") -> None:
     """Write ``df`` as one folder per Year and Month of ``ts_column``, replacing all months.
 
-    Rows are not shuffled into one task per month: every task writes its own file into each
-    month folder it holds rows for, so a busy month is written by many tasks in parallel.
+    Rows are rebalanced by month first: small months share a task and a busy one is split, so
+    the number of files follows the data, not the number of tasks.
     """
     (
         df.withColumn("Year", F.year(ts_column))
         .withColumn("Month", F.month(ts_column))
+        .hint("rebalance", "Year", "Month")
         .write.mode("overwrite")
         .partitionBy("Year", "Month")
         .parquet(path)

@@ -66,7 +66,7 @@ def base(spark):
         ],
         "track": [
             dict(TrackId=1, Name="T1", AlbumId=1, MediaTypeId=1, GenreId=1, Milliseconds=2500, UnitPrice=d("0.99")),
-            dict(TrackId=2, Name="T2", AlbumId=1, MediaTypeId=1, GenreId=1, Milliseconds=209684, UnitPrice=d("1.99")),
+            dict(TrackId=2, Name="T2", AlbumId=1, MediaTypeId=1, GenreId=1, Milliseconds=187250, UnitPrice=d("1.99")),
             dict(TrackId=3, Name="T3", AlbumId=1, MediaTypeId=1, GenreId=1, Milliseconds=1499, UnitPrice=d("0.99")),
             dict(TrackId=4, Name="T4", Milliseconds=1000, UnitPrice=d("0.99")),
             dict(TrackId=5, Name="T5", AlbumId=2, MediaTypeId=1, GenreId=1, Milliseconds=1000, UnitPrice=d("0.99")),
@@ -251,25 +251,25 @@ def _append(spark, base_rows, name, new_rows, key):
 
 def test_inserted_customer_appears_as_churn(spark, base):
     # A made-up customer with accented text, a known agent and no invoices.
-    newcomer = dict(FirstName="Luís", LastName="Gonçalves", Company="Empresa São José", SupportRepId=1)
+    newcomer = dict(FirstName="Zoë", LastName="Østergård", Company="Fjord & Søn", SupportRepId=1)
     patron, added = _append(spark, base["patron"], "patron", [newcomer], "CustomerId")
     assert [r.CustomerId for r in added] == [7]
     t = tables(spark, base).replace(patron=patron)
     got = {r.CustomerId: r for r in customers.customer_summary(t, AS_OF).collect()}
     row = got[7]
     assert (row.CustomerName, row.status, row.TotalInvoices, row.TotalTracks, row.TotalSales) == (
-        "Luís Gonçalves", "churn", 0, 0, None)
+        "Zoë Østergård", "churn", 0, 0, None)
 
 
 def test_inserted_track_appears_unsold(spark, base):
-    song = dict(Name="Made-up song", AlbumId=1, MediaTypeId=1, GenreId=1, Milliseconds=209684, UnitPrice=d("0.99"))
+    song = dict(Name="Made-up song", AlbumId=1, MediaTypeId=1, GenreId=1, Milliseconds=187250, UnitPrice=d("0.99"))
     track, added = _append(spark, base["track"], "track", [song], "TrackId")
     new_id = added[0].TrackId
     assert new_id == 6
     t = tables(spark, base).replace(track=track)
     row = {r.trackId: r for r in products.product_summary(t).collect()}[new_id]
     assert (row.seconds, row.TotalInvoices, row.TotalCustomers, row.Playlists, row.TotalSales, row.TotalQty) == (
-        210, 0, 0, None, None, None)
+        187, 0, 0, None, None, None)
 
 
 def test_inserted_line_unbalances_its_invoice(spark, base):

@@ -6,6 +6,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from storelens.sources import schemas
 from storelens.sources.sinks import number_rows
@@ -39,3 +40,14 @@ def test_numbering_is_gapless_over_many_partitions(spark):
     got = number_rows(batch, 500, "key").collect()
     assert sorted(r.key for r in got) == list(range(501, 1501))
     assert Counter((r.a, r.b) for r in got) == Counter(rows)
+
+
+@pytest.mark.parametrize("shape", ["aggregated", "joined"])
+def test_numbering_keeps_every_row_of_a_shuffled_batch(spark, shape):
+    rows = spark.range(300_000).withColumn("value", F.col("id") % 97)
+    if shape == "aggregated":
+        batch = rows.groupBy("id").agg(F.max("value").alias("value"))
+    else:
+        batch = rows.join(spark.range(300_000).withColumn("other", F.col("id") * 2), "id")
+    found = number_rows(batch, 10, "key").agg(F.count("key"), F.count_distinct("key"), F.min("key"), F.max("key")).first()
+    assert tuple(found) == (300_000, 300_000, 11, 300_010)

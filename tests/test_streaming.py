@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from collections import Counter
 
@@ -73,8 +74,39 @@ def test_monthly_sales_stream(spark, staged):
     expected = jobs.monthly_sales(spark, folder)
     assert result.schema == expected.schema
     assert_same_rows(result.collect(), expected.collect())
-    updates = spark.read.parquet(f"{out}/monthly_updates")
-    assert updates.select("batch").distinct().count() > 1
+    assert spark.read.parquet(f"{out}/sales_detail").select("batch").distinct().count() > 1
+
+
+def test_sales_detail_stream_follows_a_later_date_and_a_late_invoice(spark, staged):
+    folder, second_wave = staged
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    invoices = read_table(spark, folder, "invoice")
+    late = F.col("InvoiceId") % 5 == 0
+    (kept, held) = (invoices.where(~late).collect(), invoices.where(late).collect())
+    os.rename(f"{folder}/invoice", f"{folder}/all_invoices")
+    spark.createDataFrame(kept, invoices.schema).write.parquet(f"{folder}/invoice")
+    early = jobs.streaming_sales_detail(spark, folder, as_of="2021-06-30", target=out)
+    assert_same_rows(early.collect(), jobs.sales_detail_refresh(spark, folder, "2021-06-30", target=tempfile.mkdtemp()).collect())
+    spark.createDataFrame(held, invoices.schema).write.mode("append").parquet(f"{folder}/invoice")
+    second_wave()
+    result = jobs.streaming_sales_detail(spark, folder, target=out).collect()
+    assert_same_rows(result, jobs.sales_detail_refresh(spark, folder, target=tempfile.mkdtemp()).collect())
+    # Without its progress the stream offers every line again; none may be doubled.
+    os.rename(f"{out}/_checkpoints", f"{out}/_lost")
+    assert_same_rows(jobs.streaming_sales_detail(spark, folder, target=out).collect(), result)
+
+
+def test_new_lines_append_to_the_table_itself(spark, staged):
+    folder, _ = staged
+    table = f"{folder}/invoiceline"
+    before = read_table(spark, folder, "invoiceline").count()
+    added = jobs.streaming_new_line_append(spark, folder, target=table, max_files_per_trigger=1).count()
+    assert added > 0
+    assert read_table(spark, folder, "invoiceline").count() == before + added
+    # A replay of everything staged, as after a stop in mid-batch, adds nothing.
+    os.rename(f"{table}.progress/checkpoint", f"{table}.progress/lost")
+    jobs.streaming_new_line_append(spark, folder, target=table, max_files_per_trigger=1)
+    assert read_table(spark, folder, "invoiceline").count() == before + added
 
 
 def test_invoice_total_stream(spark, both_streams):
