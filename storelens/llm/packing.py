@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from storelens.llm.common import materialise
 
 END_ID = 1
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 1_000_000
+#: Marks that may follow a word.
+MARKS = ".,;:!?|%&*$#"
 #: Leftovers of so many tasks are merged by one task of the next round.
 MERGED_TASKS = 64
 PIECES = pa.schema([
@@ -43,25 +46,51 @@ class Encoder:
     """
 
     def __init__(self, path: str) -> None:
+        # Spark runs a task per core already; the library's own threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
+    def learn(self, chunks: set[str]) -> None:
+        """Remember the ids of ``chunks``, tokenizing only what is really new.
+
+        A word and the marks after it are always separate tokens, and ASCII case is ignored, so
+        ``Word,`` has the ids of ``word`` and of ``,``.
+        """
+        parts = {}
+        for chunk in chunks:
+            word = chunk.rstrip(MARKS)
+            if word.isalpha():
+                parts[chunk] = (word.lower() if word.isascii() else word, chunk[len(word) :])
+            else:
+                parts[chunk] = (chunk, "")
+        new = list({part for pair in parts.values() for part in pair}.difference(self.known))
+        for part, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+            self.known[part] = np.array(found.ids, "<u4").tobytes()
+        for chunk, (word, marks) in parts.items():
+            self.known[chunk] = self.known[word] + self.known[marks]
+
     def encode(self, text: str) -> np.ndarray:
         """The text's ids and the end id, as unsigned 32-bit numbers."""
         chunks = text.replace("\n", " ").split(" ")
-        new = [chunk for chunk in set(chunks) if chunk not in self.known]
+        new = set(chunks).difference(self.known)
         if new:
             if len(self.known) + len(new) > CACHED_CHUNKS:
                 self.known.clear()
-                new = list(set(chunks))
-            for chunk, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[chunk] = np.array(found.ids, "<u4").tobytes()
+                new = set(chunks)
+            self.learn(new)
         known = self.known
         return np.frombuffer(b"".join([known[chunk] for chunk in chunks]) + END_ID.to_bytes(4, "little"), "<u4")
 
 
+@cache
+def encoder(path: str) -> Encoder:
+    """One encoder per worker process, so later tasks know the words of earlier ones."""
+    return Encoder(path)
+
+
 class Packer:
     """Places pieces (doc_id, start, ids, doc_tokens) into sequences and writes them as rows."""
 
@@ -151,10 +180,10 @@ def pack(
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = Encoder(path), Packer(size, windows, least_cut, 0, TaskContext.get().partitionId(), keep_ids)
+        encode, packer = encoder(path).encode, Packer(size, windows, least_cut, 0, TaskContext.get().partitionId(), keep_ids)
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encoder.encode(text.as_py() or "")
+                ids = encode(text.as_py() or "")
                 packer.add(doc_id, 0, ids, len(ids))
                 if len(packer.rows) >= 1000:
                     yield packer.drain()
