@@ -169,21 +169,26 @@ def _fit_svm(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4, steps: int = 150
     return theta[:-1].astype(np.float32), float(theta[-1])
 
 
-def train(labelled: DataFrame, per_label: int = 1000, landmarks: int = 128) -> ToxicityModel:
-    """Fit a model on ``text`` and ``toxic`` (0 or 1); rows with a null in either are ignored.
-
-    About ``per_label`` documents of each label, chosen by a hash of their text, are learned
-    from. A toxic document's sentences are not labelled one by one: after a first fit, each
-    toxic document is represented by the sentence that scores highest. Without documents of
-    both labels the model gives every text the same low score.
+def train(docs: DataFrame, labels: DataFrame, per_label: int = 1000, landmarks: int = 128) -> ToxicityModel:
+    """Fit a model on the texts of ``docs`` whose ``doc_id`` has a ``toxic`` (0 or 1) in ``labels``.
+
+    About ``per_label`` documents of each label, chosen by a hash of their id, are learned from.
+    They are drawn from the labels alone, so no other text leaves its executor. Null ids, texts
+    and labels are ignored; of rows that repeat an id, one is learned from. A toxic document's
+    sentences are not labelled one by one: after a first fit, each toxic document is represented
+    by the sentence that scores highest. Without documents of both labels the model gives every
+    text the same low score.
     """
-    usable = labelled.where("text is not null and toxic in (0, 1)").select("text", "toxic")
+    usable = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
     sizes = {row["toxic"]: row["count"] for row in usable.groupBy("toxic").count().collect()}
-    if len(sizes) < 2:
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
+    rate = F.when(F.col("toxic") == 1, min(1.0, per_label / sizes.get(1, 1))).otherwise(min(1.0, per_label / sizes.get(0, 1)))
+    # About two documents per unit of ``per_label``, however many labels there are.
+    drawn = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(usable.where(draw < rate)), "doc_id")
+    rows = drawn.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).collect()
+    sample = sorted((row["toxic"], row["text"]) for row in rows)
+    if len({label for label, _ in sample}) < 2:
         return ToxicityModel(np.zeros(FEATURES, np.int32), np.zeros((1, 1), np.float32), np.eye(1, dtype=np.float32), np.zeros(1, np.float32), offset=-3.0)
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    rate = F.when(F.col("toxic") == 1, min(1.0, per_label / sizes[1])).otherwise(min(1.0, per_label / sizes[0]))
-    sample = sorted((row["toxic"], row["text"]) for row in usable.where(draw < rate).collect())
     return fit(sample, sizes, landmarks)
 
 

@@ -118,8 +118,9 @@ def test_toxicity_tolerates_inserted_letters(spark):
         if i % 4 == 0:
             for insult in draw.sample(["blockhead", "nincompoop", "dunderhead"], 2):
                 words.insert(draw.randrange(40), insult)
-        rows.append((" ".join(words), int(i % 4 == 0)))
-    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"), landmarks=12)
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    labelled = spark.createDataFrame([*rows, rows[0], (None, "no id", 1), (500, None, 1), (501, "no label", None)], "doc_id int, text string, toxic int")
+    model = toxicity.train(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"), landmarks=12)
     plain, hidden = " ".join(prose(900, 40)), " ".join([*prose(901, 20), "blockxhead", "nincom-poop", "n i n c o m p o o p", *prose(902, 20)])
     got = [r.score for r in toxicity.score(docs(spark, [plain, hidden, None, ""]), model).orderBy("doc_id").collect()]
     assert got[1] > 0.5 > got[0] and got[2] == got[3] < 0.5
@@ -186,7 +187,7 @@ def test_arc_versions_become_warc(spark, tmp_path):
     lambda d: decontamination.find_contamination(d, d.select(F.col("doc_id").alias("item_id"), "text")),
     lambda d: fingerprints.fingerprint(d, fingerprints.lexicon(d)), lambda d: with_next(d, ["text"], 4),
     lambda d: language_id.identify(d, language_id.train(d.withColumn("lang", F.lit("aa")))),
-    lambda d: toxicity.score(d, toxicity.train(d.withColumn("toxic", F.lit(1)))),
+    lambda d: toxicity.score(d, toxicity.train(d, d.withColumn("toxic", F.lit(1)))),
 ])
 def test_empty_table(spark, job):
     assert job(docs(spark, ["x"]).where("doc_id < 0")).count() == 0
