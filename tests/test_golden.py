@@ -279,3 +279,61 @@ def test_inserted_line_unbalances_its_invoice(spark, base):
     t = tables(spark, base).replace(invoiceline=lines)
     assert sales.sales_detail(t, AS_OF).count() == 8
     assert quality.check_invoice_totals(t).first().result == 2
+
+
+def rows_of(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_reports_of_the_sales_detail(t):
+    sold = sales.sales_lines(t, AS_OF)
+    assert rows_of(products.top_tracks_per_month(sold)) == [
+        (2021, 1, 1, 1, d("3.96")), (2021, 1, 2, 2, d("1.99")), (2021, 1, 3, 4, d("0.99")), (2021, 2, 1, 2, d("1.99")), (2021, 4, 1, 1, d("1.29"))]
+    assert [r[2:] for r in rows_of(products.top_tracks_per_month(sold, k=1))] == [(1, 1, d("3.96")), (1, 2, d("1.99")), (1, 1, d("1.29"))]
+    assert rows_of(products.revenue_by_genre_month(t, sold)) == [
+        (2021, 1, 1, "Rock", 4, 5, d("5.95")), (2021, 1, None, None, 1, 1, d("0.99")),
+        (2021, 2, 1, "Rock", 1, 1, d("1.99")), (2021, 4, 1, "Rock", 1, 1, d("1.29"))]
+    assert rows_of(products.first_purchase_tracks(sold)) == [(1, 2), (2, 1), (4, 1)]
+    assert rows_of(customers.support_rep_performance(t, sold)) == [(1, "Eve Rep", 4, 2, 3, d("7.94"))]
+
+
+def test_artists_share_an_album_and_ties_go_to_the_smaller_id(spark, base):
+    albums = [dict(AlbumId=1, ArtistId=2), dict(AlbumId=1, ArtistId=1), dict(AlbumId=1, Title="Again", ArtistId=1), dict(AlbumId=1, ArtistId=8)]
+    t = tables(spark, base, album=albums)
+    sold = sales.sales_lines(t, AS_OF)
+    assert rows_of(products.top_artists_by_revenue(t, sold)) == [(1, 1, "X", d("9.23")), (2, 2, "Y", d("9.23"))]
+    assert rows_of(products.top_artists_by_revenue(t, sold, k=1)) == [(1, 1, "X", d("9.23"))]
+
+
+def test_playlist_counts_each_existing_track_once(spark, base):
+    entries = [dict(PlaylistId=p, TrackId=track) for p, track in [(1, 1), (1, 1), (1, 2), (1, 77), (2, 3)]]
+    t = tables(spark, base, playlisttrack=entries)
+    assert rows_of(products.playlist_summary(t, sales.sales_lines(t, AS_OF))) == [
+        (1, "Music", 2, d("9.23")), (2, "Music", 1, None), (3, "Gym", 0, None)]
+
+
+def test_customers_with_one_address(spark):
+    # Made-up addresses.
+    emails = [" Ann@X.test ", "ann@x.test", "ÄNN@x.test", "änn@X.TEST\t", "a nn@x.test", None, None, " ", ""]
+    patron = frame(spark, schemas.SOURCES["patron"], [dict(CustomerId=i, Email=e) for i, e in enumerate(emails)])
+    assert rows_of(customers.duplicate_customer_candidates(patron)) == [
+        (0, "ann@x.test", 2), (1, "ann@x.test", 2), (2, "änn@x.test", 2), (3, "änn@x.test", 2)]
+
+
+def test_lost_and_repeated_lines(spark, base):
+    orphan = dict(InvoiceLineId=108, InvoiceId=99, TrackId=1, UnitPrice=None, Quantity=1)
+    unknown_track = dict(InvoiceLineId=109, InvoiceId=10, TrackId=66, UnitPrice=d("0.99"), Quantity=1)
+    t = tables(spark, base, invoiceline=[*base["invoiceline"], orphan, orphan, orphan, unknown_track])
+    assert rows_of(quality.orphan_invoice_lines(t).select("InvoiceLineId", "InvoiceId", "TrackId", "UnitPrice", "Quantity")) == [(108, 99, 1, None, 1)]
+    assert rows_of(quality.duplicate_line_rows(t.invoiceline)) == [(108, 99, 1, None, 1, 3)]
+    lost = {(r.snapshot, r.reason): r.rows for r in quality.dropped_rows_report(t, AS_OF).collect()}
+    assert len(lost) == 10 and {k: n for k, n in lost.items() if n} == {
+        ("customers_summary", "agent missing"): 2, ("customers_summary", "only future invoices"): 1,
+        ("products_summary", "album missing"): 1, ("products_summary", "artist missing"): 1,
+        ("sales_detail", "invoice missing"): 1, ("sales_detail", "track missing"): 1, ("sales_detail", "after as_of"): 1}
+
+
+def test_dangling_references_are_set_but_unknown(spark, base):
+    ids = [(1, 9, 1, 1), (2, None, None, None), (3, 1, 8, 7), (4, 1, 1, 1)]
+    tracks = [dict(TrackId=i, AlbumId=a, MediaTypeId=m, GenreId=g) for i, a, m, g in ids]
+    assert rows_of(quality.dangling_track_references(tables(spark, base, track=tracks))) == [(1, True, False, False), (3, False, True, True)]

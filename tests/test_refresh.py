@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ def test_rerun_leaves_equal_snapshots_and_twelve_log_rows(spark):
     assert first["logs"] == 6
     for name in refresh.SNAPSHOTS:
         assert_same_rows(spark.read.parquet(f"{target}/{name}").collect(), snapshots[name])
+    shared = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    assert not list(shared.glob("distinct-lines*"))
     log = spark.read.parquet(f"{target}/logs").collect()
     assert sorted(r.id for r in log) == list(range(1, 13))
     assert Counter(r.Checktype for r in log) == Counter({label: 2 for label in {r.Checktype for r in log}})
