@@ -1,16 +1,18 @@
 """Scoring texts with a language model that mixes bit predictions logistically.
 
-New words are spelled bit by bit. Several predictors look up how often a bit was 1 after their
-own hashed context: the last one to four bytes, or the word so far. Weights chosen by the
-position in the word (the gate) combine their votes, and a final table corrects the combined
-probability by what came true when it was given before. Weights and table learn online.
-
-Words seen in training are predicted by their frequency among texts of the same kind. A text's
-kind (in practice its language) is given first, as the one of the corpus's commonest words that
-marks it; then come its words. The score is the probability of all of this.
-
-The corpus is learned as word counts, spread over tasks by word. To be scored, documents send
-their rarer words to the tasks that hold them and get partial sums back; frequent words, of
+A text is predicted bit by bit, from its first word to its end. Each predictor looks up how often
+a bit was 1 after its own hashed context: the last bytes, whatever words they belong to; the word
+so far, whose counts are the corpus's word counts spread over the words' bits; and the word so far
+together with the word before it. Weights chosen by the place in the word and in the byte combine
+the votes, and a final table corrects the combined probability by what came true when it was given
+before. Words in another order therefore get another score.
+
+Tasks learn from every training text in turn: they predict it, adapt the weights and the table,
+then count its bits. Counts are summed over tasks and weights averaged. All this has a fixed size,
+so every task can hold the model.
+
+Word frequencies give a second, simpler score. The words are counted in tasks by word. Documents
+send their rarer words to the tasks that hold them and get partial sums back; frequent words, of
 which there can only be a bounded number, are looked up on the spot.
 """
 
@@ -29,100 +31,163 @@ from pyspark.sql import functions as F
 
 from storelens.llm.common import materialise
 
-#: Cells of the table that all predictors share, two counts each.
+#: Cells per predictor, in slots of 16 that hold the four bits of half a byte.
 CELLS = 1 << 21
-PREDICTORS = 5
+#: Contexts of so many last bytes; the word so far and the two words so far come after them.
+ORDERS = (2, 3, 5)
+PREDICTORS = len(ORDERS) + 2
 PRIOR = 0.2
 GATES = 12
 STEPS = 24
+#: Votes are kept as whole numbers of this fraction.
+VOTE = 1 / 16
+#: Bytes of text taken up together, and how many of them are predicted in one step.
+PIECE, BATCH = 1 << 18, 1 << 12
 _LINE = pa.struct([
     ("row", pa.int64()), ("doc_id", pa.int64()), ("training", pa.bool_()), ("n_tokens", pa.int64()), ("n_bytes", pa.int64()),
     ("base", pa.float64()), ("score", pa.float64()), ("known", pa.float64()),
 ])
-#: The commonest words, whose prevalence tells kinds of text apart, and how far a word's
-#: frequency in its kind is trusted over its frequency in all texts.
-KINDS, TRUST = 12, 0.9
 #: The end of a text, counted as a word; no real word contains a line end.
 END = b"\n"
+#: Stands before each text, so that no context reaches into the text before it.
+MARGIN = END * (max(ORDERS) + 1)
 #: Words that make up at least this share of the corpus are known to every task.
 FREQUENT = 1 / 50_000
-#: Words counted or scored together, and rarer words per task.
-BATCH, WORDS_PER_PART = 4096, 500_000
-
-
-def _bits(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int, np.ndarray]]:
-    """Per bit of the words and the space after each: (words that have it, cells, bit, gate, byte so far)."""
-    length = np.array([len(w) + 1 for w in words])
-    order = np.argsort(-length, kind="stable")
-    text = np.full((len(words), int(length.max()) + 4), 0x20, np.uint32)
-    for row, i in enumerate(order):
-        text[row, 4 : 4 + len(words[i])] = np.frombuffer(words[i], np.uint8)
-    length = length[order]
-    whole = np.full(len(words), 7, np.uint32)
-    salt = (np.arange(PREDICTORS, dtype=np.uint32) * np.uint32(0x9E3779B1))[:, None]
-    for j in range(int(length[0])):
-        n = int(np.searchsorted(-length, -j, side="left"))
-        last = text[:n, j : j + 4].T
-        one, two = last[3], last[3] | last[2] << 8
-        three = two | last[1] << 16
-        context = np.stack([one, two, three, three | last[0] << 24, whole[:n] + np.uint32(1)])
-        context = (context ^ salt) * np.uint32(0x85EBCA6B)
-        context ^= context >> np.uint32(15)
-        byte, sofar = text[:n, j + 4], np.ones(n, np.uint32)
-        for k in range(7, -1, -1):
-            cell = (context + sofar * np.uint32(0xC2B2AE35)) * np.uint32(0x27D4EB2F)
-            bit = byte >> k & 1
-            yield order[:n], cell >> np.uint32(11), bit, min(j, GATES - 1), sofar
-            sofar = sofar << 1 | bit
-        whole[:n] = (whole[:n] ^ byte) * np.uint32(0x01000193) + np.uint32(j)
+#: Rarer words per task.
+WORDS_PER_PART = 500_000
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
+
+
+def _contexts(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per byte of ``text``: every predictor's hashed context, and the place in the word."""
+    n = len(text)
+    wide = text.astype(np.uint64)
+    found = np.zeros((PREDICTORS, n), np.uint64)
+    for row, order in enumerate(ORDERS):
+        for back in range(1, order + 1):
+            found[row, back:] |= wide[:-back] << np.uint64(8 * back)
+    # Differences of these sums are hashes of any stretch, wherever it stands.
+    power = np.cumprod(np.r_[np.uint64(1), np.full(n, _STEP)])
+    back = np.cumprod(np.r_[np.uint64(1), np.full(n, _BACK)])
+    sums = np.r_[np.uint64(0), np.cumsum((wide + np.uint64(1)) * power[:-1])]
+    place = np.arange(n)
+    after_gap = np.r_[True, (text[:-1] == 0x20) | (text[:-1] == END[0])]
+    start = np.maximum.accumulate(np.where(after_gap, place, 0))
+    for row, first in ((-2, start), (-1, start[np.maximum(start - 1, 0)])):
+        found[row] = (sums[:-1] - sums[first]) * back[first]
+    found = (found + np.arange(1, PREDICTORS + 1, dtype=np.uint64)[:, None]) * _STEP
+    found ^= found >> np.uint64(32)
+    return found, np.minimum(place - start, GATES - 1).astype(np.uint8)
+
+
+def _bits(context: np.ndarray, byte: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per bit of the bytes: (its number, each predictor's cells, the bit, the byte so far)."""
+    first = (np.arange(len(context)) * CELLS)[:, None]
+    sofar = np.ones(len(byte), np.int64)
+    for k in range(8):
+        if k % 4 == 0:
+            slot = (context + sofar.astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
+            slot = (slot >> np.uint64(64 - CELLS.bit_length() + 5)).astype(np.int64) * 16 + first
+            node = np.ones(len(byte), np.int64)
+        bit = byte >> (7 - k) & 1
+        yield k, slot + node, bit, sofar
+        node, sofar = node << 1 | bit, sofar << 1 | bit
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -12, 12)))
 
 
+def _step(x: np.ndarray, sofar: np.ndarray) -> np.ndarray:
+    """The correcting table's entry for log odds ``x``."""
+    return sofar * STEPS + np.clip(x * 1.5 + STEPS / 2, 0, STEPS - 1).astype(np.int64)
+
+
+def _pieces(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(number of the first text, joined bytes, where each text starts) for runs of texts."""
+    first, size = 0, 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= PIECE or i + 1 == len(texts):
+            run = texts[first : i + 1]
+            starts = np.cumsum([0] + [len(MARGIN) + len(t) for t in run[:-1]])
+            yield first, np.frombuffer(b"".join(MARGIN + t for t in run), np.uint8), starts
+            first, size = i + 1, 0
+
+
+def _by_gate(text: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(gate, places, contexts, bytes) of everything that is to be predicted in a piece."""
+    context, gates = _contexts(text)
+    gates[(starts[:, None] + np.arange(len(MARGIN))).ravel()] = GATES
+    for gate in range(GATES):
+        places = np.flatnonzero(gates == gate)
+        for at in range(0, len(places), BATCH):
+            part = places[at : at + BATCH]
+            yield gate, part, context[:, part], text[part].astype(np.int64)
+
+
+class Learner:
+    """One task's counts of zeros and ones per cell, mixing weights and correcting table."""
+
+    def __init__(self) -> None:
+        self.counts = np.zeros((PREDICTORS * CELLS, 2), np.float32)
+        self.weights = np.full((GATES, 8, PREDICTORS), 0.3)
+        self.curvature = np.tile(np.eye(PREDICTORS) * 50, (GATES, 8, 1, 1))
+        self.came_true = np.zeros((2, 256 * STEPS))
+        self.n_bytes = 0
+
+    def learn(self, texts: list[bytes]) -> None:
+        """Predict each bit from what was counted before it, adapt to the outcome, then count it."""
+        pairs, flat = self.counts.view(np.complex64).ravel(), self.counts.ravel()  # one lookup for both counts
+        for _, text, starts in _pieces(texts):
+            self.n_bytes += len(text)
+            for gate, _, context, byte in _by_gate(text, starts):
+                for k, cells, bit, sofar in _bits(context, byte):
+                    seen = pairs.take(cells)
+                    votes = np.log((seen.imag + np.float32(PRIOR)) / (seen.real + np.float32(PRIOR)))
+                    x = self.weights[gate, k].astype(np.float32) @ votes
+                    p = _squash(x)
+                    entry = _step(x, sofar)
+                    self.came_true += [np.bincount(entry, minlength=256 * STEPS), np.bincount(entry, bit, 256 * STEPS)]
+                    self.curvature[gate, k] += (votes * (p * (1 - p))) @ votes.T
+                    self.weights[gate, k] += np.linalg.solve(self.curvature[gate, k], votes @ (bit - p).astype(np.float32))
+                    np.add.at(flat, (cells << 1 | bit).ravel(), np.float32(1))
+
+
+def votes_of(counts: np.ndarray) -> np.ndarray:
+    """Log odds of a 1, in steps of ``VOTE``, from counts of zeros and ones."""
+    odds = np.log((counts[:, 1] + np.float32(PRIOR)) / (counts[:, 0] + np.float32(PRIOR)))
+    return np.clip(np.rint(odds / VOTE), -127, 127).astype(np.int8)
+
+
 @dataclass
 class MixingModel:
-    """Counts of zeros and ones per cell and its vote (log odds of a 1), mixing weights per gate and the correcting table.
-
-    It learns how words are spelled from each distinct word once: frequent words have their
-    counts, so spelling matters for new words, and those resemble the many rare ones.
-    """
+    """Votes per cell, mixing weights per gate and bit, and the correcting table."""
 
-    counts: np.ndarray
     votes: np.ndarray
     weights: np.ndarray
     correction: np.ndarray
 
     @classmethod
-    def start(cls, counts: np.ndarray) -> MixingModel:
-        centres = _squash((np.arange(STEPS) - STEPS / 2 + 0.5) / 1.5)
-        votes = np.log((counts[1] + PRIOR) / (counts[0] + PRIOR)).astype(np.float32)
-        return cls(counts, votes, np.full((GATES, PREDICTORS), 0.3, np.float32), np.tile(centres, (256, 1)).astype(np.float32))
-
-    def log10(self, words: list[bytes], learn: bool = False, rate: float = 0.02) -> np.ndarray:
-        """log10 of each word's probability; with ``learn``, adapt to the words on the way."""
-        total = np.zeros(len(words))
-        for start in range(0, len(words), BATCH):
-            part = words[start : start + BATCH]
-            for rows, cells, bit, gate, sofar in _bits(part):
-                if learn:  # a word's own bits must not vote for themselves
-                    one = bit.astype(np.float32)
-                    zeros, ones = self.counts[0, cells] + (one - 1), self.counts[1, cells] - one
-                    votes = np.log((np.maximum(ones, 0) + np.float32(PRIOR)) / (np.maximum(zeros, 0) + np.float32(PRIOR)))
-                else:
-                    votes = self.votes[cells]
-                mixed = _squash(self.weights[gate] @ votes)
-                step = np.clip((np.log(mixed / (1 - mixed)) * 1.5 + STEPS / 2).astype(np.int64), 0, STEPS - 1)
-                corrected = self.correction[sofar, step]
-                p = np.clip((mixed + corrected) / 2, 1e-5, 1 - 1e-5)
-                total[start + rows] += np.log10(np.where(bit == 1, p, 1 - p))
-                if learn:
-                    self.weights[gate] += rate * (votes @ (bit - mixed) / len(rows)).astype(np.float32)
-                    place = sofar.astype(np.int64) * STEPS + step
-                    seen, true = np.bincount(place, minlength=256 * STEPS), np.bincount(place, bit, 256 * STEPS)
-                    flat = self.correction.reshape(-1)
-                    flat += (true - seen * flat) / (seen + 200)
+    def build(cls, votes: np.ndarray, weights: np.ndarray, came_true: np.ndarray) -> MixingModel:
+        centres = np.tile(_squash((np.arange(STEPS) - STEPS / 2 + 0.5) / 1.5), 256)
+        correction = (came_true[1] + 200 * centres) / (came_true[0] + 200)
+        return cls(votes, (weights * VOTE).astype(np.float32), correction.astype(np.float32))
+
+    def log10(self, texts: list[bytes]) -> np.ndarray:
+        """log10 of each text's probability."""
+        total = np.zeros(len(texts))
+        for first, text, starts in _pieces(texts):
+            cost = np.zeros(len(text))
+            for gate, places, context, byte in _by_gate(text, starts):
+                product = np.ones(len(byte))
+                for k, cells, bit, sofar in _bits(context, byte):
+                    x = self.weights[gate, k] @ self.votes.take(cells).astype(np.float32)
+                    p = np.clip((_squash(x) + self.correction[_step(x, sofar)]) / 2, 1e-5, 1 - 1e-5)
+                    product *= np.abs(1 - bit - p)
+                cost[places] = np.log10(product)
+            total[first : first + len(starts)] = np.add.reduceat(cost, starts)
         return total
 
 
@@ -136,86 +201,56 @@ def word_hash(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) >> 1
 
 
-def _commonest(rows: DataFrame) -> list[bytes]:
-    """The corpus's ``KINDS`` commonest words; a word under 1/200 of a batch cannot be one."""
-
-    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen = Counter(word for text in batch["text"] for word in (text.as_py() or "").encode().lower().split())
-            least = seen.total() / 200
-            found = [(w, n) for w, n in seen.items() if n >= least]
-            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.binary()), pa.array([n for _, n in found], pa.int64())], names=["word", "count"])
-
-    found = rows.select("text").mapInArrow(common, "word binary, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
-    return [bytes(row["word"]) for row in found.orderBy(F.desc("count"), "word").limit(KINDS).collect()]
-
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts words, the ends of texts included."""
 
-def _count(marks: list[bytes]):
-    """Counts words by the kind of text they are in: the mark that the text has most of."""
+    def drain(seen: Counter[bytes]) -> pa.RecordBatch:
+        columns = [pa.array(list(seen), pa.binary()), pa.array([word_hash(w) for w in seen], pa.int64()), pa.array(list(seen.values()), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, names=["word", "hash", "count"])
 
-    def drain(seen: list[Counter[bytes]]) -> pa.RecordBatch:
-        words = [(w, word_hash(w), kind, n) for kind, found in enumerate(seen) for w, n in found.items()]
-        columns = zip(*words) if words else [[]] * 4
-        types = (pa.binary(), pa.int64(), pa.int32(), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["word", "hash", "kind", "count"])
+    seen: Counter[bytes] = Counter()
+    for batch in batches:
+        for text in batch["text"]:
+            seen.update(tokens(text.as_py()))
+            if len(seen) > 1_000_000:
+                yield drain(seen)
+                seen = Counter()
+    yield drain(seen)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: list[Counter[bytes]] = [Counter() for _ in range(KINDS)]
-        for batch in batches:
-            for text in batch["text"]:
-                own = Counter(tokens(text.as_py()))
-                seen[max(range(len(marks)), key=lambda k: own[marks[k]], default=0)].update(own)
-                if sum(map(len, seen)) > 1_000_000:
-                    yield drain(seen)
-                    seen = [Counter() for _ in range(KINDS)]
-        yield drain(seen)
-
-    return count
-
-
-def _train(vocabulary: DataFrame) -> MixingModel:
-    """Count every word's bits, then learn weights and corrections from words found once; both run per part of the
-    vocabulary and are summed or averaged. Everything gathered here has a fixed size."""
-    blocks, words, once = 64, vocabulary.select("word"), vocabulary.where("count = 1").select("word")
-
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((2, CELLS), np.float32)
-        for batch in batches:
-            words = batch["word"].to_pylist()
-            for start in range(0, len(words), BATCH):
-                for _, cell, bit, _, _ in _bits(words[start : start + BATCH]):
-                    np.add.at(table.reshape(-1), cell + bit * np.uint32(CELLS), np.float32(1))
-        parts = table.reshape(2, blocks, -1).transpose(1, 0, 2)
-        yield pa.RecordBatch.from_arrays([pa.array(range(blocks), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], names=["block", "counts"])
-
-    def added(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x, np.float32) for x in table["counts"].to_pylist())
-        return pa.table({"block": table["block"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
-    schema = "block int, counts binary"
-    rows = words.mapInArrow(cells, schema).groupBy("block").applyInArrow(added, schema).collect()
-    counts = np.zeros((blocks, 2, CELLS // blocks), np.float32)
-    for row in rows:
-        counts[row["block"]] = np.frombuffer(row["counts"], np.float32).reshape(2, -1)
-    model = MixingModel.start(counts.transpose(1, 0, 2).reshape(2, CELLS))
-    shared = vocabulary.sparkSession.sparkContext.broadcast(model)
+def _train(texts: DataFrame) -> MixingModel:
+    """Learn from every text, in as many tasks as run at once; each sends one table of counts."""
+    blocks = 64
+    schema = "block int, numbers binary"
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, n = MixingModel(shared.value.counts, shared.value.votes, shared.value.weights.copy(), shared.value.correction.copy()), 0
+        own = None
         for batch in batches:
-            own.log10(batch["word"].to_pylist(), learn=True)
-            n += batch.num_rows
-        if n:
-            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([np.r_[own.weights.ravel(), own.correction.ravel()].tolist()])], names=["n", "learned"])
+            for start in range(0, batch.num_rows, 500):
+                own = own or Learner()
+                own.learn([b" ".join(tokens(text.as_py())) for text in batch["text"][start : start + 500]])
+        if own:
+            for block, part in enumerate(own.counts.reshape(blocks, -1)):
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([part.tobytes()], pa.binary())], names=["block", "numbers"])
+            learned = np.r_[own.n_bytes, own.n_bytes * own.weights.ravel(), own.came_true.ravel()]
+            yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([learned.tobytes()], pa.binary())], names=["block", "numbers"])
 
-    # Words found once stand for the new words to come.
-    learned = once.mapInArrow(learn, "n bigint, learned array<double>").select("n", F.posexplode("learned").alias("i", "value"))
-    means = learned.groupBy("i").agg((F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("value")).orderBy("i").collect()
-    if means:
-        values = np.array([row["value"] for row in means], np.float32)
-        model.weights = values[: GATES * PREDICTORS].reshape(GATES, PREDICTORS)
-        model.correction = values[GATES * PREDICTORS :].reshape(256, STEPS)
-    return model
+    def added(table: pa.Table) -> pa.Table:
+        block = table["block"][0].as_py()
+        total = sum(np.frombuffer(x.as_buffer(), np.float64 if block < 0 else np.float32) for x in table["numbers"])
+        numbers = total if block < 0 else votes_of(total.reshape(-1, 2))
+        return pa.table({"block": table["block"][:1], "numbers": pa.array([numbers.tobytes()], pa.binary())})
+
+    tasks = texts.sparkSession.sparkContext.defaultParallelism
+    rows = texts.coalesce(tasks).mapInArrow(learn, schema).groupBy("block").applyInArrow(added, schema).collect()
+    if not rows:
+        blank = Learner()
+        return MixingModel.build(votes_of(blank.counts), blank.weights, blank.came_true)
+    found = {row["block"]: row["numbers"] for row in rows}
+    learned = np.frombuffer(found[-1], np.float64)
+    n_bytes, weights, came_true = np.split(learned, [1, 1 + GATES * 8 * PREDICTORS])
+    votes = np.frombuffer(b"".join(found[block] for block in range(blocks)), np.int8)
+    return MixingModel.build(votes, weights.reshape(GATES, 8, PREDICTORS) / n_bytes, came_true.reshape(2, -1))
 
 
 def score(docs: DataFrame, training: Column) -> DataFrame:
@@ -227,45 +262,23 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     model) and ``bits_per_byte`` (of the words, each with the space after it).
 
     A null text is an empty one: just its end. Rows that repeat a ``doc_id`` are scored one by
-    one. Without training rows nothing is known and all words get the untrained model's score.
+    one. Without training rows nothing is known and every bit is a coin toss.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.coalesce(training, F.lit(False)).alias("training"))
-    learned = rows.where("training")
-    counted = learned.select("text").mapInArrow(_count(_commonest(learned)), "word binary, hash bigint, kind int, count bigint")
-    vocabulary = materialise(counted.groupBy("word", "hash", "kind").agg(F.sum("count").alias("count")), "vocabulary")
-    words = materialise(vocabulary.groupBy("word").agg(F.sum("count").alias("count")), "words")
-    total, distinct, once = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("word"), F.count(F.when(F.col("count") == 1, 1))).first()
-    in_kind, texts = np.zeros(KINDS), np.zeros(KINDS)
-    ends = F.sum(F.when(F.col("word") == END, F.col("count")))
-    for row in vocabulary.groupBy("kind").agg(F.sum("count").alias("n"), ends.alias("texts")).collect():
-        in_kind[row["kind"]], texts[row["kind"]] = row["n"], row["texts"] or 0
-    kind_cost = np.log10((texts + 1) / (texts + 1).sum())
-    spelling = docs.sparkSession.sparkContext.broadcast(_train(words))
-    new = min(0.5, max(1e-6, once / total)) if total else 1.0
+    learned = rows.where("training").select("text")
+    counted = learned.mapInArrow(_count, "word binary, hash bigint, count bigint")
+    words = materialise(counted.groupBy("word", "hash").agg(F.sum("count").alias("count")), "words")
+    total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("word")).first()
+    mixing = docs.sparkSession.sparkContext.broadcast(_train(learned))
     parts = max(4, -(-distinct // WORDS_PER_PART))
 
-    def known(names: list[bytes], counts: np.ndarray) -> np.ndarray:
-        """Per word, from its counts by kind: base score, whether training has it, score by kind."""
-        every = counts.sum(axis=1)
-        share = TRUST * counts / np.maximum(in_kind, 1) + (1 - TRUST) * every[:, None] / max(total, 1)
-        found = np.log10(np.maximum((1 - new) * share, 1e-300))
-        unseen = np.flatnonzero(every == 0)
-        if len(unseen):
-            found[unseen] = (np.log10(new) + spelling.value.log10([names[i] for i in unseen]))[:, None]
-        return np.column_stack([np.log10((every + 0.1) / (total + 0.1 * (distinct + 1))), every > 0, found])
-
-    def by_kind(place: dict[bytes, int], table: pa.Table) -> np.ndarray:
-        """Counts by kind of the words in ``place``, one row each."""
-        counts = np.zeros((len(place), KINDS))
-        row = np.array([place.get(word, -1) for word in table["word"].to_pylist()], np.int64)
-        kind, count = table["kind"].to_numpy()[row >= 0], table["count"].to_numpy()[row >= 0]
-        counts[row[row >= 0], kind] = count
-        return counts
-
-    often = words.where(F.col("count") >= max(1, FREQUENT * total)).select("word")
-    common = vocabulary.join(often, "word").toArrow()
-    names = {word: i for i, word in enumerate(dict.fromkeys(common["word"].to_pylist()))}
-    frequent = docs.sparkSession.sparkContext.broadcast((names, known(list(names), by_kind(names, common))))
+    def known(counts: np.ndarray) -> np.ndarray:
+        """Per word, from its count: base score, and whether training has it."""
+        return np.column_stack([np.log10((counts + 0.1) / (total + 0.1 * (distinct + 1))), counts > 0])
+
+    common = words.where(F.col("count") >= max(1, FREQUENT * total)).select("word", "count").toArrow()
+    names = {word: i for i, word in enumerate(common["word"].to_pylist())}
+    frequent = docs.sparkSession.sparkContext.broadcast((names, known(common["count"].to_numpy())))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per part: rarer words, who has them how often, and the sums of frequent words."""
@@ -274,9 +287,10 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
             for start in range(0, batch.num_rows, 5000):
                 piece = batch.slice(start, 5000)
                 index: dict[bytes, int] = {}
-                word, owner, times, docs_here, kinds = [], [], [], [], []
-                for i, (doc_id, text, training_row) in enumerate(zip(*(piece[c] for c in ("doc_id", "text", "training")))):
-                    found = tokens(text.as_py())
+                word, owner, times, docs_here = [], [], [], []
+                found_in = [tokens(text.as_py()) for text in piece["text"]]
+                scores = mixing.value.log10([b" ".join(found) for found in found_in]).tolist()
+                for i, (doc_id, found, training_row) in enumerate(zip(piece["doc_id"], found_in, piece["training"])):
                     here, often_here = [], []
                     for w, n in Counter(found).items():
                         if (row := table.get(w)) is not None:
@@ -287,9 +301,7 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
                             owner.append(i)
                             times.append(n)
                     sums = np.array(often_here, np.float64) @ values[np.array(here, np.int64)]
-                    kinds.append(int((sums[2:] + kind_cost).argmax()))
-                    sums = (sums[0], sums[2 + kinds[-1]] + kind_cost[kinds[-1]], sums[1])
-                    docs_here.append((number + i, doc_id.as_py(), training_row.as_py(), len(found), sum(map(len, found)) + len(found) - 2, *sums))
+                    docs_here.append((number + i, doc_id.as_py(), training_row.as_py(), len(found), sum(map(len, found)) + len(found) - 2, sums[0], scores[i], sums[1]))
                 names = list(index)
                 part_of = np.array([word_hash(w) % parts for w in names], np.int64)
                 word, owner, times = np.array(word, np.int64), np.array(owner, np.uint16), np.array(times, np.uint32)
@@ -304,28 +316,30 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
                         [
                             pa.array([p], pa.int32()), pa.array([number], pa.int64()), pa.array([[names[i] for i in own]], pa.list_(pa.binary())),
                             pa.array([np.searchsorted(own, word[chosen]).astype(np.uint32).tobytes()], pa.binary()),
-                            pa.array([owner[chosen].tobytes()], pa.binary()), pa.array([bytes(kinds)], pa.binary()), pa.array([times[chosen].tobytes()], pa.binary()),
+                            pa.array([owner[chosen].tobytes()], pa.binary()), pa.array([times[chosen].tobytes()], pa.binary()),
                             pa.array([[dict(zip(_LINE.names, line)) for line in lines]], pa.list_(_LINE)),
                         ],
-                        names=["part", "first", "words", "word", "owner", "kinds", "times", "lines"],
+                        names=["part", "first", "words", "word", "owner", "times", "lines"],
                     )
                 number += piece.num_rows
 
     def answer(sent: pa.Table, held: pa.Table) -> pa.Table:
         """Partial sums per document for the words of one part."""
         place = {w: i for i, w in enumerate({w for found in sent["words"].to_pylist() for w in found})}
-        values = known(list(place), by_kind(place, held))
+        counts = np.zeros(len(place))
+        row = np.array([place.get(word, -1) for word in held["word"].to_pylist()], np.int64)
+        counts[row[row >= 0]] = held["count"].to_numpy()[row >= 0]
+        values = known(counts)
         lines = [line for found in sent["lines"].to_pylist() for line in found]
         numbers = [np.array([line["row"] for line in lines], np.int64)]
         sums = [np.array([[line["base"], line["score"], line["known"]] for line in lines], np.float64).reshape(-1, 3)]
-        for first, found, word, owner, kinds, times in zip(*(sent[c].to_pylist() for c in ("first", "words", "word", "owner", "kinds", "times"))):
+        for first, found, word, owner, times in zip(*(sent[c].to_pylist() for c in ("first", "words", "word", "owner", "times"))):
             if word:
                 word = np.array([place[w] for w in found])[np.frombuffer(word, np.uint32)]
                 owner, times = np.frombuffer(owner, np.uint16), np.frombuffer(times, np.uint32)
-                kind = np.frombuffer(kinds, np.uint8)[owner]
                 having = np.unique(owner)
                 numbers.append(first + having.astype(np.int64))
-                own = (values[word, 0], values[word, 2 + kind], values[word, 1])
+                own = (values[word, 0], np.zeros(len(word)), values[word, 1])
                 sums.append(np.stack([np.bincount(owner, x * times)[having] for x in own], axis=1))
         number, total_sums = np.concatenate(numbers), np.concatenate(sums)
         rest = [None] * (len(number) - len(lines))
@@ -334,10 +348,10 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
 
     sent = rows.mapInArrow(
         send,
-        "part int, first bigint, words array<binary>, word binary, owner binary, kinds binary, times binary, lines array<struct<"
+        "part int, first bigint, words array<binary>, word binary, owner binary, times binary, lines array<struct<"
         "row:bigint,doc_id:bigint,training:boolean,n_tokens:bigint,n_bytes:bigint,base:double,score:double,known:double>>",
     )
-    held = vocabulary.select("word", "kind", "count", F.pmod("hash", F.lit(parts)).cast("int").alias("part"))
+    held = words.select("word", "count", F.pmod("hash", F.lit(parts)).cast("int").alias("part"))
     answers = sent.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(
         answer, "row bigint, doc_id bigint, training boolean, n_tokens bigint, n_bytes bigint, base double, score double, known double"
     )

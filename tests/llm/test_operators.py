@@ -100,6 +100,18 @@ def test_language_model_counts_and_prefers_seen_words(spark, texts):
     assert all(r.score < 0 and r.bits_per_byte > 0 for r in got.values())
 
 
+def test_language_model_knows_the_order_of_words(spark):
+    order = {a: b for a, b in zip(WORDS, [*WORDS[1:], WORDS[0]])}
+    chain = [WORDS[0]]
+    while len(chain) < 60:
+        chain.append(order[chain[-1]])
+    learned = [" ".join(chain[i : i + 40]) for i in range(12)] * 5
+    got = {r.doc_id: r for r in lm_score.score(docs(spark, [*learned, " ".join(chain[:24]), " ".join(chain[:24][::-1])]), F.col("doc_id") < 60).collect()}
+    kept, turned = got[60], got[61]
+    assert abs(kept.base_score - turned.base_score) < 1e-9 and kept.n_known == turned.n_known == 25
+    assert kept.score > turned.score + 5 and kept.bits_per_byte < turned.bits_per_byte
+
+
 def test_languages_are_told_apart_and_strangers_rejected(spark):
     rows = [(i, " ".join(prose(i, 30)), "aa") for i in range(20)] + [(20 + i, " ".join(w[::-1] for w in prose(i, 30)), "bb") for i in range(20)]
     labelled = spark.createDataFrame([*rows, (90, None, "aa"), (91, "x", None)], "doc_id bigint, text string, lang string")
