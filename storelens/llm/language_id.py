@@ -3,7 +3,8 @@
 A text becomes a vector of hashed byte n-grams (one to three bytes) weighted by TF-IDF and
 scaled to length one. Each language's training vectors are clustered, so that prose, tables and
 shouted text in one language get centroids of their own. A text takes the language of the
-centroid with the largest cosine; one that lies too far from every centroid is rejected.
+centroid with the largest cosine. It is rejected if it lies farther from that centroid than
+nearly all of the centroid's own texts do at that length.
 """
 
 from __future__ import annotations
@@ -19,6 +20,12 @@ from pyspark.sql.functions import arrow_udf
 
 UNDETERMINED = "und"
 DIMENSIONS = 4096
+#: Clusters with a smaller share of a language's texts are dropped: many hold texts with a wrong label.
+ODD = 0.02
+#: Fewer texts than this give a centroid no limit of its own.
+FEW = 10
+#: Numbers of n-grams for which each centroid has its least cosine: short texts lie farther off.
+LENGTHS = np.array([12, 48, 192, 768, 3072, 12288])
 _LETTER = re.compile(r"[^\W\d_]")
 #: ASCII bytes other than letters act as one kind of gap between words.
 _GAPS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
@@ -37,12 +44,13 @@ def ngram_counts(text: str) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """What prediction needs: IDF weights, centroids with their languages, the least cosine."""
+    """What prediction needs: IDF weights, centroids with their languages and, per centroid and
+    text length, the least cosine."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
-    least_cosine: float
+    least_cosine: np.ndarray
 
     def vector(self, counts: np.ndarray) -> np.ndarray:
         weighted = np.log1p(counts) * self.idf
@@ -52,9 +60,11 @@ class LanguageModel:
         """(language, cosine, rejected); a text without a letter is undetermined and rejected."""
         if not text or not _LETTER.search(text):
             return UNDETERMINED, 0.0, True
-        cosines = self.centroids @ self.vector(ngram_counts(text))
+        counts = ngram_counts(text)
+        cosines = self.centroids @ self.vector(counts)
         best = int(cosines.argmax())
-        return self.languages[best], float(min(max(cosines[best], 0.0), 1.0)), bool(cosines[best] < self.least_cosine)
+        least = np.interp(np.log(counts.sum()), np.log(LENGTHS), self.least_cosine[best])
+        return self.languages[best], float(min(max(cosines[best], 0.0), 1.0)), bool(cosines[best] < least)
 
 
 def _clusters(vectors: np.ndarray, k: int, steps: int = 12) -> np.ndarray:
@@ -67,20 +77,41 @@ def _clusters(vectors: np.ndarray, k: int, steps: int = 12) -> np.ndarray:
         sums = np.stack([vectors[nearest == c].sum(axis=0) for c in range(len(centroids))])
         sizes = np.linalg.norm(sums, axis=1, keepdims=True)
         centroids = np.where(sizes > 0, sums / np.maximum(sizes, 1e-9), centroids).astype(np.float32)
-    return centroids
+    sizes = np.bincount((vectors @ centroids.T).argmax(axis=1), minlength=len(centroids))
+    return centroids[sizes >= min(ODD * len(vectors), sizes.max())]
 
 
-def train(labelled: DataFrame, per_language: int = 600, clusters: int = 4, slack: float = 0.15) -> LanguageModel:
+def _least_cosines(model: LanguageModel, counts: np.ndarray, centroids: np.ndarray, quantile: float, slack: float) -> np.ndarray:
+    """Per centroid of one language and per length, ``slack`` times a low quantile of its own texts' cosines.
+
+    Longer texts are thinned to each length. A centroid of very few texts says nothing about how
+    far others lie from it, so it gets the limits of the whole language.
+    """
+    draw, nearest = np.random.default_rng(0), (model.vector(counts) @ centroids.T).argmax(axis=1)
+    size, whole = counts.sum(axis=1), counts.astype(np.int64)
+    least = np.zeros((len(centroids), len(LENGTHS)))
+    for column, length in enumerate(LENGTHS):
+        long = size >= length if (size >= length).any() else size == size.max()
+        thinned = draw.binomial(whole[long], np.minimum(1, length / size[long])[:, None])
+        cosine = (model.vector(thinned.astype(np.float32)) @ centroids.T).max(axis=1)
+        for c in range(len(centroids)):
+            own = cosine[nearest[long] == c]
+            least[c, column] = slack * np.quantile(own if len(own) >= FEW else cosine, quantile)
+    return least
+
+
+def train(labelled: DataFrame, per_language: int = 600, clusters: int = 4, quantile: float = 0.02, slack: float = 0.8) -> LanguageModel:
     """Fit a model on ``text`` and ``lang``; rows without a language or a letter are ignored.
 
     The fit uses about ``per_language`` documents of each language, chosen by a hash of their
-    text; ``slack`` times the smallest cosine among them is the least that prediction accepts.
+    text. ``slack`` times the ``quantile`` of the cosines of a
+    centroid's own texts is the least that prediction accepts near it.
     Without any labelled row the model rejects every text.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
     sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel(np.ones(DIMENSIONS, np.float32), np.zeros((1, DIMENSIONS), np.float32), [UNDETERMINED], 1.0)
+        return LanguageModel(np.ones(DIMENSIONS, np.float32), np.zeros((1, DIMENSIONS), np.float32), [UNDETERMINED], np.ones((1, len(LENGTHS))))
 
     @arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:
@@ -94,13 +125,13 @@ def train(labelled: DataFrame, per_language: int = 600, clusters: int = 4, slack
     langs = np.array([row["lang"] for row in sample])
 
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 0.1
-    model = LanguageModel(idf, np.zeros((0, DIMENSIONS), np.float32), [], 0.0)
+    model = LanguageModel(idf, np.zeros((0, DIMENSIONS), np.float32), [], np.zeros((0, len(LENGTHS))))
     vectors = model.vector(counts)
     for lang in sorted(set(langs)):
         found = _clusters(vectors[langs == lang], clusters)
         model.centroids = np.vstack([model.centroids, found]).astype(np.float32)
         model.languages += [str(lang)] * len(found)
-    model.least_cosine = slack * float((vectors @ model.centroids.T).max(axis=1).min())
+        model.least_cosine = np.vstack([model.least_cosine, _least_cosines(model, counts[langs == lang], found, quantile, slack)])
     return model
 
 

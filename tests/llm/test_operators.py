@@ -121,6 +121,22 @@ def test_languages_are_told_apart_and_strangers_rejected(spark):
     assert got[:4] == [("aa", False), ("bb", False), ("und", True), ("und", True)] and got[4][1]
 
 
+def test_a_language_without_labels_is_rejected(spark):
+    def speech(seed, syllables, n):
+        draw = random.Random(seed)
+        return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 3))) for _ in range(n))
+
+    # Made-up languages of Latin letters; the third shares a third of its syllables with the others.
+    first, second = ["the", "ing", "er", "on", "sh", "at", "nd", "ly"], ["der", "ung", "sch", "ein", "ge", "lich", "au", "zu"]
+    third = ["the", "der", "er", "que", "os", "ado", "il", "ci", "mente"]
+    rows = [(speech(i, syllables, 5 + 3 * i), lang) for i in range(60) for syllables, lang in ((first, "aa"), (second, "bb"))]
+    model = language_id.train(spark.createDataFrame([*rows, ("De.", "aa")], "text string, lang string"))
+    known = [model.predict(speech(100 + i, syllables, 20 + 4 * i)) for i in range(30) for syllables in (first, second)]
+    strange = [model.predict(speech(200 + i, third, 20 + 4 * i)) for i in range(30)]
+    assert [lang for lang, _, _ in known] == ["aa", "bb"] * 30
+    assert sum(rejected for _, _, rejected in known) <= 2 and all(rejected for _, _, rejected in strange)
+
+
 def test_toxicity_tolerates_inserted_letters(spark):
     # Made-up insults among made-up words.
     draw = random.Random(4)
