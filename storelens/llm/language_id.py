@@ -103,13 +103,14 @@ def _least_cosines(model: LanguageModel, counts: np.ndarray, centroids: np.ndarr
 def train(labelled: DataFrame, per_language: int = 600, clusters: int = 4, quantile: float = 0.02, slack: float = 0.8) -> LanguageModel:
     """Fit a model on ``text`` and ``lang``; rows without a language or a letter are ignored.
 
-    The fit uses about ``per_language`` documents of each language, chosen by a hash of their
-    text. ``slack`` times the ``quantile`` of the cosines of a
+    The fit uses about ``per_language`` distinct texts of each language, one at least, chosen by
+    their hash; copies count once. ``slack`` times the ``quantile`` of the cosines of a
     centroid's own texts is the least that prediction accepts near it.
     Without any labelled row the model rejects every text.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-    sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
+    usable = usable.withColumn("draw", F.xxhash64("text"))
+    sizes = usable.groupBy("lang").agg(F.countDistinct("draw").alias("texts"), F.min("draw").alias("least")).collect()
     if not sizes:
         return LanguageModel(np.ones(DIMENSIONS, np.float32), np.zeros((1, DIMENSIONS), np.float32), [UNDETERMINED], np.ones((1, len(LENGTHS))))
 
@@ -117,9 +118,12 @@ def train(labelled: DataFrame, per_language: int = 600, clusters: int = 4, quant
     def features(texts: pa.Array) -> pa.Array:
         return pa.array([np.minimum(ngram_counts(t), 65535).astype(np.uint16).tobytes() for t in texts.to_pylist()], pa.binary())
 
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
-    sample = usable.where(draw < share[F.col("lang")]).select("lang", features("text").alias("counts")).collect()
+    # Up to the smallest hash at least, so that no language goes without a text.
+    share = {row["lang"]: 2**64 * per_language // max(row["texts"], per_language) - 2**63 - 1 for row in sizes}
+    bounds = [(row["lang"], max(row["least"], share[row["lang"]])) for row in sizes]
+    bound = F.create_map(*[F.lit(x).cast(kind) for pair in bounds for x, kind in zip(pair, ("string", "bigint"))])
+    drawn = usable.where(F.col("draw") <= bound[F.col("lang")]).groupBy("lang", "draw").agg(F.min("text").alias("text"))
+    sample = drawn.select("lang", features("text").alias("counts")).collect()
     sample.sort(key=lambda row: (row["lang"], bytes(row["counts"])))
     counts = np.stack([np.frombuffer(row["counts"], np.uint16) for row in sample]).astype(np.float32)
     langs = np.array([row["lang"] for row in sample])

@@ -137,6 +137,12 @@ def test_a_language_without_labels_is_rejected(spark):
     assert sum(rejected for _, _, rejected in known) <= 2 and all(rejected for _, _, rejected in strange)
 
 
+def test_languages_of_few_distinct_texts_are_learned(spark):
+    copied = [(" ".join(prose(i, 30)), lang) for i, lang in enumerate(["aa", "bb", "cc", "dd"]) for _ in range(50)]
+    model = language_id.train(spark.createDataFrame(copied, "text string, lang string"), per_language=1)
+    assert model.languages == ["aa", "bb", "cc", "dd"]
+
+
 def test_toxicity_tolerates_inserted_letters(spark):
     # Made-up insults among made-up words.
     draw = random.Random(4)
