@@ -37,9 +37,15 @@ def unshared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = group_near_duplicates(docs).groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first"))
-    return _without(docs, groups.where("not first"))
+    """Keep one row of each group of near copies: of those with the smallest id, the first.
+
+    Rows are told apart by a key of their own, as ids may be missing or repeated.
+    """
+    keyed = materialise(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed")
+    groups = group_near_duplicates(keyed.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "component_id")
+    rank = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "__row")
+    first = keyed.select("doc_id", "__row").join(groups, "__row").groupBy("component_id").agg(F.min(rank)["__row"].alias("__row"))
+    return keyed.join(first.select("__row"), "__row", "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

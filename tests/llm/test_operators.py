@@ -10,6 +10,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from storelens.llm import decontamination, fingerprints, language_id, lm_score, ngram_join, packing, toxicity, url_rules, warc
 from storelens.llm.line_dedup import drop_shared_lines
 from storelens.llm.ordering import with_next
@@ -160,6 +161,13 @@ def test_toxicity_tolerates_inserted_letters(spark):
     assert got[1] > 0.5 > got[0] and got[2] == got[3] < 0.5
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    text, other = " ".join(prose(1, 60)), " ".join(prose(2, 60))
+    rows = [(5, text), (5, text), (7, f"{text} more"), (None, text), (None, other), (None, other), (9, "alone"), (10, None)]
+    kept = corpus_pipeline.one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(5, text), (None, other), (9, "alone"), (10, None)], key=str)
+
+
 def test_longest_rule_decides(spark):
     rules = spark.createDataFrame(
         [("org", "/", "block"), ("a.org", "/x/", "allow"), ("b.a.org", "/x/", "block"), ("xa.org", "/", "allow")], "host string, path string, verdict string"
