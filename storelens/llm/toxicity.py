@@ -22,7 +22,10 @@ from pyspark.sql.functions import arrow_udf
 DECAY = 0.8
 #: Subsequences of three letters: offsets of the second and third letter from the first.
 OFFSETS = [(i, j) for j in range(2, 6) for i in range(1, j)]
+#: Letters that one kernel value covers; longer runs are looked at in overlapping windows. Short
+#: windows find a word among others written without spaces, which a long one would drown.
 LONGEST = 24
+WINDOWS = ((LONGEST, 12), (12, 4), (6, 2))
 FEATURES = 1 << 18
 #: Exponent that sharpens the kernel: a missing letter costs little, an unrelated word counts as none.
 SHARPNESS = 5
@@ -57,6 +60,18 @@ def sentences(text: str) -> list[list[str]]:
     return [sentence for sentence in found if sentence]
 
 
+def stretches(run: str) -> list[str]:
+    """What to look at in a run without white space: all of it, or if it has more than
+    ``LONGEST`` letters, the parts between its marks and windows over all its letters."""
+    letters = _NOT_LETTERS.sub("", run)
+    if len(letters) <= LONGEST:
+        return [run]
+    found = [part for part in _NOT_LETTERS.split(run) if 0 < len(part) <= LONGEST]
+    for size, step in WINDOWS:
+        found += [letters[at : at + size] for at in (*range(0, len(letters) - size, step), len(letters) - size)]
+    return list(dict.fromkeys(found))
+
+
 def subsequence_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, feature, weight) of every weighted three-letter subsequence of every word."""
     letters = np.zeros((len(words), LONGEST + 8), np.uint32)
@@ -115,13 +130,22 @@ class ToxicityModel:
                 out[start + found] = kernel**SHARPNESS
         return out @ self.whiten
 
+    def word_vectors(self, words: list[str], weights: np.ndarray) -> np.ndarray:
+        """Vectors of words; a long run without spaces has that of its stretch with the highest score."""
+        out = self.vectors(words)
+        for i, word in enumerate(words):
+            if len(word) > LONGEST and len(parts := stretches(word)) > 1:
+                found = self.vectors(parts)
+                out[i] = found[(found @ weights).argmax()]
+        return out
+
     def remember(self, words: set[str]) -> None:
         """Score those of ``words`` that are not yet known; a bounded number of words is kept."""
         new = words.difference(self.cache)
         if len(self.cache) + len(new) > CACHED_WORDS:
             self.cache.clear()
             new = words
-        self.cache.update(zip(names := list(new), (self.vectors(names) @ self.weights).tolist()))
+        self.cache.update(zip(names := list(new), (self.word_vectors(names, self.weights) @ self.weights).tolist()))
         self.cache[BREAK] = float("nan")
 
     def evidence(self, texts: list[str | None]) -> np.ndarray:
@@ -212,7 +236,7 @@ def fit(sample: list[tuple[int, str]], sizes: dict[int, int], landmarks: int) ->
     for start in range(0, len(sample), 200):
         part = [(label, number, s) for number, (label, text) in enumerate(sample[start : start + 200], start) for s in sentences(text)]
         place_of = {w: i for i, w in enumerate(dict.fromkeys(w for _, _, s in part for w in s))}
-        vectors = model.vectors(list(place_of))
+        vectors = model.word_vectors(list(place_of), model.weights)
         x += [vectors[[place_of[w] for w in s]].sum(axis=0) for _, _, s in part]
         owner += [(label, number) for label, number, _ in part]
     x, owner = np.array(x, np.float32).reshape(-1, len(words)), np.array(owner, int).reshape(-1, 2)

@@ -160,6 +160,13 @@ def test_toxicity_tolerates_inserted_letters(spark):
     got = [r.score for r in toxicity.score(docs(spark, [plain, hidden, None, ""]), model).orderBy("doc_id").collect()]
     assert got[1] > 0.5 > got[0] and got[2] == got[3] < 0.5
 
+    # Runs without spaces: the insults stand after the 24th letter.
+    calm = [re.sub(r"\d", "", word) for word in prose(903, 30)]
+    rude = [*calm[:15], "blockhead", "nincompoop", *calm[15:]]
+    runs = [mark.join(words) for mark in ("", ",", "/") for words in (calm, rude)]
+    scores = model.evidence(runs)[:, 0]
+    assert all(scores[1::2] > scores[::2] + 0.3), scores
+
 
 def test_one_row_of_each_group_of_near_copies_stays(spark):
     text, other = " ".join(prose(1, 60)), " ".join(prose(2, 60))
