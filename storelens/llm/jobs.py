@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.common import fold, table
+from storelens.llm.common import fold, materialise, table
 from storelens.llm.decontamination import find_contamination
 from storelens.llm.fingerprints import fingerprint, lexicon, likeness
 from storelens.llm.language_id import identify
@@ -16,6 +16,8 @@ from storelens.llm.lm_score import score as score_language
 from storelens.llm.ngram_join import group_near_duplicates
 from storelens.llm.ordering import with_next
 from storelens.llm.packing import pack
+from storelens.llm.quality_rules import learn, reason, statistics
+from storelens.llm.resampling import resample
 from storelens.llm.toxicity import score as score_toxicity
 from storelens.llm.toxicity import train as train_toxicity
 from storelens.llm.url_rules import judge
@@ -106,3 +108,22 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 10) == 0
     found = score_language(table(spark, folder, "documents"), ~held_out)
     return found.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much it resembles the benchmark's texts and its place in a draw of a
+    quarter of the documents that favours such ones."""
+    return resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts of its words and repetitions, whether it is too short or repeats itself
+    too much, and whether it also passes the rules learned from the labelled documents."""
+    counted = materialise(statistics(table(spark, folder, "documents").select("doc_id", "text")).drop("text"), "statistics")
+    labels = table(spark, folder, "labels").select("doc_id", (F.col("quality") == 0).alias("bad"))
+    found = counted.withColumn("reason", reason(learn(counted.join(labels, "doc_id"))))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & F.col("reason").isNull()).alias("kept"), "reason",
+    )

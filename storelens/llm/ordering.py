@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.llm.common import materialise
+
 LOWEST = -(1 << 63)
 
 
@@ -30,3 +32,21 @@ def with_next(docs: DataFrame, columns: list[str], slots: int) -> DataFrame:
     order = Window.partitionBy("__slot").orderBy("__guest", "__key", *columns)
     found = rows.withColumns({f"next_{c}": F.lead(c).over(order) for c in columns})
     return found.where(~F.col("__guest")).drop("__key", "__slot", "__guest")
+
+
+def numbered(rows: DataFrame, name: str, *order: Column) -> DataFrame:
+    """``rows`` with ``name``: 0, 1, 2... in the global ``order``; ties in any order.
+
+    Rows are split into ranges, numbered within each, and shifted by the sizes of the ranges
+    before it. Ties spread over ranges too, so no task gets more than its share.
+    """
+    ranged = rows.withColumn("__tie", F.monotonically_increasing_id())
+    ranged = materialise(ranged.repartitionByRange(*order, "__tie").withColumn("__range", F.spark_partition_id()), "ranges")
+    sizes = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))
+    shifts = sizes.select("__range", (F.sum("__size").over(Window.orderBy("__range")) - F.col("__size")).alias("__shift"))
+    within = F.row_number().over(Window.partitionBy("__range").orderBy(*order, "__tie")) - 1
+    return (
+        ranged.withColumn("__within", within).join(F.broadcast(shifts), "__range")
+        .withColumn(name, (F.col("__shift") + F.col("__within")).cast("bigint"))
+        .drop("__range", "__tie", "__within", "__shift", "__size")
+    )
