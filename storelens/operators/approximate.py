@@ -7,9 +7,10 @@ like any partial aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.expressions import month_start
 from storelens.sources.tables import distinct_lines
 
 
@@ -93,3 +94,28 @@ def sampled_revenue_by_genre(sales: DataFrame, fraction: float = 0.01) -> DataFr
         F.count(F.lit(1)).alias("sampled_lines"),
         (F.sum("TotalSales").cast("double") / fraction).alias("revenue_estimate"),
     )
+
+
+def monthly_buyers(sales: DataFrame, lg_k: int = 14) -> DataFrame:
+    """One summary of the buyers of each month: a Theta sketch of at most 2**lg_k hashes.
+
+    Unlike HLL sketches these can be intersected. The error of what two months share is relative
+    to the buyers of both together, at most 0.5 / sqrt(2**lg_k) as a standard error: 0.4%.
+    """
+    return sales.groupBy(month_start("InvoiceDate").alias("month")).agg(F.theta_sketch_agg("CustomerId", lg_k).alias("buyers"))
+
+
+def approx_period_retention(summaries: DataFrame) -> DataFrame:
+    """Estimated customers who bought in both of any two months, from the months' summaries.
+
+    Months are numbered, and each lists the numbers before its own; the join on these has as many
+    rows as there are pairs of calendar months.
+    """
+    months = summaries.withColumn("n", F.row_number().over(Window.orderBy("month")))
+    later = months.where("n > 1").select(
+        F.col("month").alias("LaterMonth"), F.col("buyers").alias("later_buyers"), F.explode(F.sequence(F.lit(1), F.col("n") - 1)).alias("n")
+    )
+    shared = F.theta_sketch_estimate(F.theta_intersection("buyers", "later_buyers"))
+    return later.join(months, "n").select(
+        F.col("month").alias("BaseMonth"), "LaterMonth", shared.cast("bigint").alias("customers_estimate")
+    )

@@ -7,11 +7,12 @@ must not change.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens import DEFAULT_AS_OF
 from storelens.functions.expressions import DateLike, is_missing, line_amount, midnight
+from storelens.sources.sinks import number_rows
 from storelens.sources.tables import Tables
 
 # The labels the checks log under, in the order a run logs them.
@@ -265,3 +266,26 @@ def dropped_rows_report(t: Tables, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame
     return pairs.join(F.broadcast(counted), ["snapshot", "reason"], "left").select(
         "snapshot", "reason", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows")
     )
+
+
+def quality_alerts(log: DataFrame, w: int = 30, z: float = 3.0) -> DataFrame:
+    """Logged results above the mean of the ``w`` results before them by more than ``z`` deviations.
+
+    Results of one check are compared in the order of their times, then ids; rows without a result
+    or a time take no part, and a check's first ``w`` results are not judged. Rows are numbered in
+    that order over all checks and cut into stretches of equal size, each with the ``w`` rows before
+    it, so a check with a very long history is still shared among tasks.
+    """
+    order = ["Checktype", "created_at", "id"]
+    known = log.where(F.col("result").isNotNull() & F.col("created_at").isNotNull()).select(*order, "result")
+    size = max(100_000, w)
+    rows = number_rows(known.repartitionByRange(*order), 0, "n").withColumn("stretch", F.floor(F.col("n") / size))
+    earlier = rows.where(F.pmod("n", F.lit(size)) >= size - w).withColumn("stretch", F.col("stretch") + 1)
+    rows = rows.withColumn("own", F.lit(True)).unionByName(earlier.withColumn("own", F.lit(False)))
+    before = Window.partitionBy("Checktype", "stretch").orderBy("n").rowsBetween(-w, -1)
+    judged = rows.select(
+        "*", F.count("result").over(before).alias("seen"),
+        F.avg("result").over(before).alias("expected"), F.stddev_pop("result").over(before).alias("deviation"),
+    )
+    high = F.col("result") > F.col("expected") + z * F.col("deviation")
+    return judged.where(F.col("own") & (F.col("seen") == w) & high).select("id", "Checktype", "result", "created_at", "expected", "deviation")

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from storelens import DEFAULT_AS_OF
 from storelens.functions.expressions import DateLike
-from storelens.operators import approximate, audits, baskets, customers, models, products, quality, sales
-from storelens.plans import refresh
+from storelens.operators import (
+    approximate, audits, baskets, customers, late_invoices, lifecycle, models, products, quality, sales,
+)
+from storelens.plans import incremental, refresh
 from storelens.plans.workspace import fresh_dir
 from storelens.sources import schemas, sinks, validation
 from storelens.sources.tables import Tables, read_table
@@ -373,6 +375,54 @@ def reconcile_product_count(spark: SparkSession, location: str) -> DataFrame:
     return audits.reconcile_product_count(t.track, products.product_summary(t))
 
 
+# Customers over time, late invoices and alerts ---------------------------------------------
+
+
+def customer_status_history(
+    spark: SparkSession, location: str, from_date: DateLike = "2018-01-01", as_of: DateLike = DEFAULT_AS_OF
+) -> DataFrame:
+    """The periods in which each customer was active or churned."""
+    return lifecycle.customer_status_history(_tables(spark, location), from_date, as_of)
+
+
+def customer_survival(spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """The share of buyers still buying so many months after their first purchase."""
+    return lifecycle.customer_survival(_tables(spark, location), as_of)
+
+
+def sales_change_drivers(spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Each month's change in revenue by new, returned, growing, shrinking and lost customers."""
+    return lifecycle.sales_change_drivers(_sales(spark, location, as_of))
+
+
+def backdated_invoices(spark: SparkSession, location: str) -> DataFrame:
+    """Invoices loaded after the month they are dated in was reported."""
+    return late_invoices.backdated_invoices(_tables(spark, location))
+
+
+def monthly_sales_restatement(spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF) -> DataFrame:
+    """Monthly revenue as reported, what late invoices added since, and the revenue now."""
+    return late_invoices.monthly_sales_restatement(_tables(spark, location), as_of)
+
+
+def quality_alerts(spark: SparkSession, location: str, w: int = 30, z: float = 3.0) -> DataFrame:
+    """Logged check results that jumped above the ``w`` results before them."""
+    return quality.quality_alerts(read_table(spark, location, "logs", schemas.LOGS), w, z)
+
+
+def merge_duplicate_customers(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Write patron and invoice with each person as one customer; returns who was merged."""
+    return incremental.merge_duplicate_customers(_tables(spark, location), target or fresh_dir(spark, "warehouse"))
+
+
+def sales_report_pack(
+    spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF, target: str | None = None
+) -> DataFrame:
+    """Store the sales detail and three reports made from the stored copy; returns the number of
+    rows and a control total per table."""
+    return refresh.sales_report_pack(_tables(spark, location), target or fresh_dir(spark, "warehouse"), as_of)
+
+
 # Sketches and samples ----------------------------------------------------------------------
 
 
@@ -388,6 +438,14 @@ def approx_monthly_customers(
     return approximate.approx_monthly_customers(_sales(spark, location, as_of))
 
 
+def approx_period_retention(
+    spark: SparkSession, location: str, as_of: DateLike = DEFAULT_AS_OF, target: str | None = None
+) -> DataFrame:
+    """Estimated customers who bought in both of any two months, from stored monthly summaries."""
+    summaries = approximate.monthly_buyers(_sales(spark, location, as_of))
+    return approximate.approx_period_retention(_snapshot(spark, summaries, "monthly_buyers", target))
+
+
 def invoice_total_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of invoice totals per year."""
     return approximate.invoice_total_quantiles(_tables(spark, location).invoice)

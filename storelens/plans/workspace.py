@@ -40,6 +40,12 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def delete_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made with :func:`fresh_dir`."""
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
 @contextmanager
 def written_once(df: DataFrame, label: str) -> Iterator[DataFrame]:
     """A Parquet copy of ``df`` in the shared folder, deleted when the ``with`` block ends.
@@ -52,8 +58,7 @@ def written_once(df: DataFrame, label: str) -> Iterator[DataFrame]:
         df.write.parquet(path)
         yield spark.read.schema(df.schema).parquet(path)
     finally:
-        made = spark._jvm.org.apache.hadoop.fs.Path(path)
-        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+        delete_made(spark, path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -65,6 +65,9 @@ NEW_INVOICELINE = _struct(("InvoiceId", _ID), ("TrackId", _ID), ("UnitPrice", MO
 #: The audit log the quality checks append to, one row per check per run.
 LOGS = _struct(("id", _ID), ("Checktype", _TEXT), ("result", _ID), ("created_at", _TS))
 
+#: When each invoice, with its lines, was loaded into the source tables.
+INVOICE_LOAD = _struct(("InvoiceId", _ID), ("LoadedAt", _TS))
+
 #: Every source table by the name it is stored under.
 SOURCES: dict[str, StructType] = {
     "employee": EMPLOYEE,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storelens.plans.workspace import cut_lineage
+from storelens.plans.workspace import cut_lineage, delete_made, fresh_dir
 from storelens.sources import schemas
 
 
@@ -23,6 +23,23 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def replace_table(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace the table at ``path`` with ``df``, which may read that very table.
+
+    ``df`` is first written to a folder of its own and deleted from there once the table is
+    complete; should the run end in between, the new rows are still there. With partition columns,
+    only the partitions that ``df`` has rows for are replaced.
+    """
+    spark, copy = df.sparkSession, fresh_dir(df.sparkSession, "replacement")
+    df.write.parquet(copy)
+    rows = spark.read.schema(df.schema).parquet(copy)
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
+    writer.option("partitionOverwriteMode", "dynamic" if partition_by else "static").parquet(path)
+    delete_made(spark, copy)
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:

@@ -15,7 +15,7 @@ from storelens.plans.session import build_session
 
 TABLES = [
     "employee", "mediatype", "genre", "artist", "album", "track", "playlist", "playlisttrack",
-    "patron", "invoice", "invoiceline", "new_invoiceline",
+    "patron", "invoice", "invoiceline", "new_invoiceline", "invoice_load", "logs",
 ]
 
 

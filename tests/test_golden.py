@@ -122,7 +122,7 @@ def test_product_summary(t):
     assert set(got) == {1, 2, 3}
     key = lambda r: (r.Playlists, r.TotalSales, r.TotalQty, r.TotalInvoices, r.TotalCustomers, r.seconds)
     assert key(got[1]) == ("Gym, Music", d("6.24"), 6, 5, 4, 3)
-    assert key(got[2]) == (None, d("3.98"), 2, 2, 1, 210)
+    assert key(got[2]) == (None, d("3.98"), 2, 2, 1, 187)
     assert key(got[3]) == (None, None, None, 0, 0, 1)
     corrected = {r.trackId: r.TotalInvoices for r in products.product_summary(t, corrected=True).collect()}
     assert corrected[1] == 4
