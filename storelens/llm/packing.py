@@ -23,6 +23,8 @@ from storelens.llm.common import materialise
 
 END_ID = 1
 CACHED_CHUNKS = 1_000_000
+#: Texts whose new words are looked up together.
+TOGETHER = 200
 #: Marks that may follow a word.
 MARKS = ".,;:!?|%&*$#"
 #: Leftovers of so many tasks are merged by one task of the next round.
@@ -41,8 +43,8 @@ _SCHEMA = (
 class Encoder:
     """Token ids of texts, remembering each chunk between spaces.
 
-    The vocabulary's rules never join text across a space or line end, so a text's ids are its
-    chunks' ids in a row.
+    With a vocabulary that never joins text across a space or line end, a text's ids are its
+    chunks' ids in a row. Texts are tokenized whole if the vocabulary has other rules.
     """
 
     def __init__(self, path: str) -> None:
@@ -52,6 +54,14 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        probe = "Alpha, beta gamma!"
+        self.learn(set(probe.split(" ")))
+        in_chunks = b"".join([self.known[chunk] for chunk in probe.split(" ")])
+        #: Whether chunks can be tokenized apart, without their marks and ASCII case.
+        self.by_chunk = in_chunks == np.array(self._ids([probe])[0], "<u4").tobytes()
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, chunks: set[str]) -> None:
         """Remember the ids of ``chunks``, tokenizing only what is really new.
@@ -66,23 +76,37 @@ class Encoder:
                 parts[chunk] = (word.lower() if word.isascii() else word, chunk[len(word) :])
             else:
                 parts[chunk] = (chunk, "")
-        new = list({part for pair in parts.values() for part in pair}.difference(self.known))
-        for part, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, "<u4").tobytes()
+        new = {part for pair in parts.values() for part in pair}.difference(self.known)
+        # A word of ASCII letters is one piece already, so only the vocabulary's merges are left to do.
+        plain = {part for part in new if part.isascii() and part.isalpha() and part.islower()}
+        merge = self.tokenizer.model.tokenize
+        for part in plain:
+            self.known[part] = b"".join([token.id.to_bytes(4, "little") for token in merge(part)])
+        rest = list(new - plain)
+        for part, ids in zip(rest, self._ids(rest)):
+            self.known[part] = np.array(ids, "<u4").tobytes()
         for chunk, (word, marks) in parts.items():
             self.known[chunk] = self.known[word] + self.known[marks]
 
-    def encode(self, text: str) -> np.ndarray:
-        """The text's ids and the end id, as unsigned 32-bit numbers."""
-        chunks = text.replace("\n", " ").split(" ")
-        new = set(chunks).difference(self.known)
-        if new:
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Each text's ids and the end id, as unsigned 32-bit numbers.
+
+        New chunks of ``TOGETHER`` texts are tokenized in one call.
+        """
+        end = END_ID.to_bytes(4, "little")
+        for at in range(0, len(texts), TOGETHER):
+            if not self.by_chunk:
+                yield from (np.array([*ids, END_ID], "<u4") for ids in self._ids(texts[at : at + TOGETHER]))
+                continue
+            split = [text.replace("\n", " ").split(" ") for text in texts[at : at + TOGETHER]]
+            new = set().union(*split).difference(self.known)
             if len(self.known) + len(new) > CACHED_CHUNKS:
                 self.known.clear()
-                new = set(chunks)
+                new = set().union(*split)
             self.learn(new)
-        known = self.known
-        return np.frombuffer(b"".join([known[chunk] for chunk in chunks]) + END_ID.to_bytes(4, "little"), "<u4")
+            known = self.known
+            for chunks in split:
+                yield np.frombuffer(b"".join([known[chunk] for chunk in chunks]) + end, "<u4")
 
 
 @cache
@@ -182,8 +206,8 @@ def pack(
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, packer = encoder(path).encode, Packer(size, windows, least_cut, 0, TaskContext.get().partitionId(), keep_ids)
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encode(text.as_py() or "")
+            texts = [text or "" for text in batch["text"].to_pylist()]
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(texts)):
                 packer.add(doc_id, 0, ids, len(ids))
                 if len(packer.rows) >= 1000:
                     yield packer.drain()
