@@ -27,8 +27,6 @@ OFFSETS = [(i, j) for j in range(2, 6) for i in range(1, j)]
 LONGEST = 24
 WINDOWS = ((LONGEST, 12), (12, 4), (6, 2))
 FEATURES = 1 << 18
-#: Exponent that sharpens the kernel: a missing letter costs little, an unrelated word counts as none.
-SHARPNESS = 5
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _SPACED_OUT = re.compile(r"(?<![^\W\d_])(?:[^\W\d_][ .\-*_]){3,}[^\W\d_](?![^\W\d_])")
 #: Stands between sentences in a list of words.
@@ -72,13 +70,18 @@ def stretches(run: str) -> list[str]:
     return list(dict.fromkeys(found))
 
 
+def letters_of(word: str) -> str:
+    """The word without marks and digits."""
+    return word if word.isalpha() else _NOT_LETTERS.sub("", word)
+
+
 def subsequence_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, feature, weight) of every weighted three-letter subsequence of every word."""
-    letters = np.zeros((len(words), LONGEST + 8), np.uint32)
-    for row, word in enumerate(words):
-        codes = np.frombuffer(_NOT_LETTERS.sub("", word)[:LONGEST].encode("utf-32-le"), np.uint32)
-        letters[row, 1 : len(codes) + 1] = codes
-        letters[row, 0] = 1  # marks the word's start, so beginnings weigh more
+    codes = np.array([letters_of(word)[:LONGEST] for word in words])
+    codes = codes.view(np.uint32).reshape(len(words), codes.itemsize // 4)
+    letters = np.zeros((len(words), codes.shape[1] + 6), np.uint32)
+    letters[:, 0] = 1  # marks the word's start, so beginnings weigh more
+    letters[:, 1 : codes.shape[1] + 1] = codes
     rows, features, weights = [], [], []
     for i, j in OFFSETS:
         first, second, third = letters[:, : -j or None], letters[:, i : i - j or None], letters[:, j:]
@@ -113,7 +116,8 @@ class ToxicityModel:
         for start in range(0, len(words), 2048):
             part = words[start : start + 2048]
             rows, features, weights = subsequence_features(part)
-            near, every = np.bincount(rows, weights**2 * (self.place[features] > 0), len(part)), np.bincount(rows, weights**2, len(part))
+            squares, held = weights * weights, self.place[features] > 0
+            near, every = np.bincount(rows[held], squares[held], len(part)), np.bincount(rows, squares, len(part))
             similar = (near >= LEAST_KNOWN**2 * every)[rows]
             rows, features, weights = rows[similar], features[similar], weights[similar]
             # Equal subsequences at several places add up before squaring.
@@ -122,12 +126,12 @@ class ToxicityModel:
             row, feature = keys // FEATURES, keys % FEATURES
             norms = np.sqrt(np.bincount(row, sums**2, len(part)))
             place = self.place[feature]
-            row, place, sums = row[place > 0], place[place > 0], sums[place > 0]
-            products = self.landmarks[place] * sums[:, None]
-            found, first = np.unique(row, return_index=True)
-            if len(found):
-                kernel = np.add.reduceat(products, first, axis=0) / np.maximum(norms[found], 1e-9)[:, None]
-                out[start + found] = kernel**SHARPNESS
+            found, row = np.unique(row, return_inverse=True)
+            held = np.zeros((len(found), len(self.landmarks)), np.float32)
+            held[row[place > 0], place[place > 0]] = sums[place > 0]
+            # The fifth power sharpens the kernel: a missing letter costs little, an unrelated word counts as none.
+            kernel = held @ self.landmarks / np.maximum(norms[found], 1e-9)[:, None]
+            out[start + found] = np.square(np.square(kernel)) * kernel
         return out @ self.whiten
 
     def word_vectors(self, words: list[str], weights: np.ndarray) -> np.ndarray:
@@ -145,7 +149,11 @@ class ToxicityModel:
         if len(self.cache) + len(new) > CACHED_WORDS:
             self.cache.clear()
             new = words
-        self.cache.update(zip(names := list(new), (self.word_vectors(names, self.weights) @ self.weights).tolist()))
+        # A word has the same score with other marks around it, unless it is looked at in parts.
+        letters = {word: word if len(word) > LONGEST else letters_of(word) for word in new}
+        names = list(set(letters.values()))
+        scores = dict(zip(names, (self.word_vectors(names, self.weights) @ self.weights).tolist()))
+        self.cache.update((word, scores[name]) for word, name in letters.items())
         self.cache[BREAK] = float("nan")
 
     def evidence(self, texts: list[str | None]) -> np.ndarray:
