@@ -9,6 +9,7 @@ equal payloads only one is kept whole; the other records refer to it.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import uuid
@@ -18,17 +19,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.llm.common import materialise
+
 #: Header fields before the declared length, by the version in the version block.
 FIELDS = {b"1": 5, b"2": 10}
 _ARC = pa.schema([
     ("record_id", pa.string()), ("uri", pa.string()), ("ip", pa.string()), ("date", pa.string()), ("http", pa.bool_()),
     ("mime", pa.string()), ("head", pa.binary()), ("payload", pa.binary()), ("digest", pa.string()), ("number", pa.int64()),
+    ("path", pa.string()), ("first", pa.string()),
 ])
 _ARC_SQL = (
-    "record_id string, uri string, ip string, date string, http boolean, mime string, head binary, payload binary, digest string, number bigint"
+    "record_id string, uri string, ip string, date string, http boolean, mime string, head binary, payload binary, digest string, number bigint, "
+    "path string, first string"
 )
 _WARC_SQL = (
-    "record_id string, record_type string, date string, uri string, refers_to string, payload_digest string, http_head string, payload binary"
+    "record_id string, record_type string, date string, uri string, refers_to string, payload_digest string, http_head string, payload binary, "
+    "payload_bytes bigint, found_digest string"
 )
 
 
@@ -37,6 +43,11 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def unpacked(content: bytes | None) -> bytes:
+    """An archive's bytes; archives are usually stored with gzip, as one part or one per record."""
+    return gzip.decompress(content) if content and content.startswith(b"\x1f\x8b") else content or b""
+
+
 def split_http(block: bytes) -> tuple[bytes, bytes]:
     """An HTTP message's head with its closing empty line, and its payload."""
     found = re.search(rb"\r?\n\r?\n", block)
@@ -79,45 +90,50 @@ def _iso(date: bytes) -> str:
     return f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"
 
 
-def read_arcs(files: DataFrame, number_field: str) -> DataFrame:
+def read_arcs(files: DataFrame, number_field: str, payloads: bool = True) -> DataFrame:
     """The records of ARC ``files`` (``path`` and ``content``, as Spark's binaryFile source gives).
 
     ``number`` is the HTTP header field ``number_field`` where it is a whole number, else null.
+    ``first`` comes from the files' map ``firsts``, from record identifiers to others, if they have one.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                rows = []
-                for at, header, block in arc_records(content.as_py() or b""):
+            for path, content, firsts in zip(batch["path"].to_pylist(), batch["content"], batch["firsts"]):
+                rows, first = [], dict(firsts.as_py() or [])
+                for at, header, block in arc_records(unpacked(content.as_py())):
                     head, payload = split_http(block)
                     number = http_field(head, number_field) or ""
                     uri, ip, date, mime = (x.decode("utf-8", "replace") for x in header[:4])
+                    record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{at}')}>"
                     rows.append({
-                        "record_id": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{at}')}>", "uri": uri, "ip": ip, "date": _iso(header[2]),
-                        "http": bool(head), "mime": mime, "head": head, "payload": payload, "digest": payload_digest(payload),
-                        "number": int(number) if re.fullmatch(r"-?\d{1,18}", number) else None,
+                        "record_id": record_id, "uri": uri, "ip": ip, "date": _iso(header[2]),
+                        "http": bool(head), "mime": mime, "head": head, "payload": payload if payloads else None, "digest": payload_digest(payload),
+                        "number": int(number) if re.fullmatch(r"-?\d{1,18}", number) else None, "path": path, "first": first.get(record_id),
                     })
                 yield pa.RecordBatch.from_pylist(rows, schema=_ARC)
 
-    return files.select("path", "content").mapInArrow(read, _ARC_SQL)
+    firsts = F.col("firsts") if "firsts" in files.columns else F.lit(None).cast("map<string,string>").alias("firsts")
+    return files.select("path", "content", firsts).mapInArrow(read, _ARC_SQL)
 
 
 def convert(files: DataFrame, target: str, number_field: str = "X-Record-Number", records_per_file: int = 5000) -> None:
-    """Write the records of ARC ``files`` as WARC files to the new folder ``target``.
+    """Write the records of ARC ``files`` as gzip-compressed WARC files to the new folder ``target``.
 
     Of records with equal payloads, empty ones included, the one with the smallest ``number``
     (then the smallest identifier; records without a number come last) keeps the payload. The
     others become ``revisit`` records that hold only the HTTP head. Nothing is written for
     version blocks. Two records with the same number and URL stay two records.
     """
-    records = read_arcs(files, number_field)
     # Which record keeps a payload is settled on slim rows, so a payload that a third of all
-    # records share never gathers those records' contents.
-    slim = records.select("digest", "record_id", F.struct(F.col("number").isNull().alias("none"), "number", "record_id").alias("rank"))
-    first = slim.groupBy("digest").agg(F.min("rank")["record_id"].alias("first"))
-    rest = slim.join(first, "digest").where("first <> record_id").select("record_id", "first")
-    kept = records.join(rest, "record_id", "left")
+    # records share never gathers those records' contents. Each file then gets the list of its own
+    # revisits, so that what moves is archives as they are stored, not their records.
+    slim = materialise(read_arcs(files, number_field, payloads=False).select("digest", "record_id", "number", "path"), "arc-records")
+    rank = F.struct(F.col("number").isNull().alias("none"), "number", "record_id")
+    first = slim.groupBy("digest").agg(F.min(rank)["record_id"].alias("first"))
+    rest = slim.join(first, "digest").where("first <> record_id")
+    lists = rest.groupBy("path").agg(F.map_from_entries(F.collect_list(F.struct("record_id", "first"))).alias("firsts"))
+    kept = read_arcs(files.select("path", "content").join(lists, "path", "left"), number_field)
     revisit = F.col("first").isNotNull()
     block = F.when(revisit, F.col("head")).otherwise(F.concat("head", "payload"))
     lines = F.concat_ws(
@@ -137,21 +153,24 @@ def convert(files: DataFrame, target: str, number_field: str = "X-Record-Number"
     )
     whole = kept.select(F.concat(lines.cast("binary"), block).cast("string").alias("value"))
     # Two line ends close a WARC record, so records can be written as such lines.
-    whole.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).text(target)
+    whole.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).text(target, compression="gzip")
 
 
-def read_warcs(spark: SparkSession, folder: str) -> DataFrame:
+def read_warcs(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """The records of the WARC files in ``folder``, one row each, found by their declared lengths.
 
     ``http_head`` and ``payload`` split an HTTP record's block; other blocks are all payload.
+    ``payload_digest`` is what the record's header says, ``payload_bytes`` and ``found_digest`` come from
+    the payload itself. Without ``payloads`` that column is null, which spares moving it.
     """
     names = [field.split(" ")[0] for field in _WARC_SQL.split(", ")]
-    schema = pa.schema([(name, pa.binary() if name == "payload" else pa.string()) for name in names])
+    kinds = {"payload": pa.binary(), "payload_bytes": pa.int64()}
+    schema = pa.schema([(name, kinds.get(name, pa.string())) for name in names])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch["content"]:
-                data, at, rows = content.as_py(), 0, []
+                data, at, rows = unpacked(content.as_py()), 0, []
                 while at < len(data):
                     end = data.index(b"\r\n\r\n", at) + 4
                     fields = dict(line.split(": ", 1) for line in data[at:end].decode("utf-8", "replace").split("\r\n")[1:-2])
@@ -161,7 +180,8 @@ def read_warcs(spark: SparkSession, folder: str) -> DataFrame:
                         "record_id": fields["WARC-Record-ID"], "record_type": fields["WARC-Type"], "date": fields["WARC-Date"],
                         "uri": fields.get("WARC-Target-URI"), "refers_to": fields.get("WARC-Refers-To"),
                         "payload_digest": fields.get("WARC-Payload-Digest", "").removeprefix("sha1:"),
-                        "http_head": head.decode("utf-8", "replace"), "payload": payload,
+                        "http_head": head.decode("utf-8", "replace"), "payload": payload if payloads else None,
+                        "payload_bytes": len(payload), "found_digest": payload_digest(payload),
                     })
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
