@@ -19,6 +19,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Let Arrow batches hold at most 1000 rows: whole texts are large rows, and a worker holds a
+    batch several times. A limit that the session was given itself is kept."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key) == "10000":
+        spark.conf.set(key, "1000")
+
+
 def materialise(df: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Write ``df`` once to a fresh shared folder and read it back.
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.common import fold, materialise, table
+from storelens.llm.common import fold, materialise, short_batches, table
 from storelens.llm.decontamination import find_contamination
 from storelens.llm.fingerprints import fingerprint, lexicon, likeness
 from storelens.llm.language_id import identify
@@ -113,6 +113,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how much it resembles the benchmark's texts and its place in a draw of a
     quarter of the documents that favours such ones."""
+    short_batches(spark)
     return resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 

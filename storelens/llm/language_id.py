@@ -9,7 +9,6 @@ nearly all of the centroid's own texts do at that length.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +25,6 @@ ODD = 0.02
 FEW = 10
 #: Numbers of n-grams for which each centroid has its least cosine: short texts lie farther off.
 LENGTHS = np.array([12, 48, 192, 768, 3072, 12288])
-_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII bytes other than letters act as one kind of gap between words.
 _GAPS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 
@@ -58,7 +56,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """(language, cosine, rejected); a text without a letter is undetermined and rejected."""
-        if not text or not _LETTER.search(text):
+        if not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, True
         counts = ngram_counts(text)
         cosines = self.centroids @ self.vector(counts)

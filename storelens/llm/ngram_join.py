@@ -90,7 +90,8 @@ def _candidates(docs: DataFrame, frequent: np.ndarray, fragments: int) -> DataFr
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
-        for batch in batches:
+        # Classes are numbered with 16 bits within each piece of a batch.
+        for batch in (whole.slice(at, 50_000) for whole in batches for at in range(0, whole.num_rows, 50_000)):
             seen, owners, posted, spare = set(), [], [], []
             for text in batch["text"]:
                 grams = ngram_set(text.as_py(), known)
