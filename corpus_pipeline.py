@@ -7,28 +7,47 @@ predecessor kept and is written before the next one starts.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.common import materialise, table
+from storelens.llm.common import materialise, short_batches, table
 from storelens.llm.decontamination import find_contamination
 from storelens.llm.language_id import identify, train
 from storelens.llm.line_dedup import drop_shared_lines
 from storelens.llm.ngram_join import group_near_duplicates
 from storelens.llm.packing import pack
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _stage(function: Stage) -> Stage:
+    """A stage whose tasks hold few texts at a time."""
+
+    @functools.wraps(function)
+    def stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        short_batches(spark)
+        return function(spark, docs, folder)
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without those whose ``doc_id`` is in ``ids``; documents without an id stay."""
-    return docs.join(ids.select(F.col("doc_id").alias("__id")), F.col("doc_id") == F.col("__id"), "left_anti")
+    return stage
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for each row, as ids may be missing or repeated."""
+    return materialise(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed")
+
+
+@_stage
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are far from every language the documents are labelled with."""
-    found = identify(docs.select(F.struct(*docs.columns).alias("doc"), "text"), train(docs))
-    return found.where("not rejected").select("doc.*")
+    rest = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("doc")
+    found = identify(docs.select(rest, "text"), train(docs))
+    return found.where("not rejected").select("doc.*", "text").select(docs.columns)
 
 
+@_stage
 def unshared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that at least three documents hold from all but the newest of them."""
     row = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("doc")
@@ -36,24 +55,26 @@ def unshared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
+@_stage
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one row of each group of near copies: of those with the smallest id, the first.
-
-    Rows are told apart by a key of their own, as ids may be missing or repeated.
-    """
-    keyed = materialise(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed")
+    """Keep one row of each group of near copies: of those with the smallest id, the first."""
+    keyed = _keyed(docs)
     groups = group_near_duplicates(keyed.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "component_id")
     rank = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "__row")
     first = keyed.select("doc_id", "__row").join(groups, "__row").groupBy("component_id").agg(F.min(rank)["__row"].alias("__row"))
     return keyed.join(first.select("__row"), "__row", "left_semi").select(docs.columns)
 
 
+@_stage
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = find_contamination(docs, table(spark, folder, "benchmark"))
-    return _without(docs, found.where("contaminated").select("doc_id").distinct())
+    keyed = _keyed(docs)
+    found = find_contamination(keyed.select(F.col("__row").alias("doc_id"), "text"), table(spark, folder, "benchmark"))
+    hit = found.where("contaminated").select(F.col("doc_id").alias("__row"))
+    return keyed.join(hit, "__row", "left_anti").select(docs.columns)
 
 
+@_stage
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut the documents' tokens into pieces that fill training sequences."""
     return pack(docs)
