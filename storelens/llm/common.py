@@ -11,7 +11,7 @@ from storelens.plans.workspace import fresh_dir
 
 #: The ASCII white space that separates words and surrounds lines: ``[\x20\x09-\x0D]``.
 SPACE = b" \t\n\x0b\x0c\r"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -25,7 +25,7 @@ from storelens.llm.graphs import components
 N = 5
 PERCENT = 75
 #: N-grams per fragment, so that one fragment fits a task however large the corpus is.
-FRAGMENT = 4_000_000
+FRAGMENT = 2_000_000
 #: N-grams found in at least this share of documents are ordered last and are not counted again.
 FREQUENT = 0.002
 #: Classes compared with each other in one step, and n-grams counted at a time.

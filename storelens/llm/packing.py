@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from storelens.llm.common import materialise
 
 END_ID = 1
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 400_000
 #: Texts whose new words are looked up together.
 TOGETHER = 200
 #: Marks that may follow a word.
