@@ -54,7 +54,7 @@ def crc32_all(items: list[bytes]) -> np.ndarray:
         if size > LONGEST:
             found[places] = [zlib.crc32(items[i]) for i in places]
             continue
-        matrix = np.frombuffer(b"".join([items[i] for i in places]), np.uint8).reshape(-1, size)
+        matrix = np.frombuffer(b"".join([items[i] for i in places]), np.uint8).reshape(len(places), size)
         crc = np.full(len(places), 0xFFFFFFFF, np.uint32)
         for column in np.ascontiguousarray(matrix.T):
             crc = _CRC[(crc ^ column) & 0xFF] ^ (crc >> np.uint32(8))
