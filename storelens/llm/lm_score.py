@@ -1,15 +1,17 @@
 """Scoring texts with a language model that mixes bit predictions logistically.
 
 A text is predicted bit by bit, from its first word to its end. Each predictor looks up how often
-a bit was 1 after its own hashed context: the last bytes, whatever words they belong to; the word
-so far, whose counts are the corpus's word counts spread over the words' bits; and the word so far
-together with the word before it. Weights chosen by the place in the word and in the byte combine
-the votes, and a final table corrects the combined probability by what came true when it was given
-before. Words in another order therefore get another score.
-
-Tasks learn from every training text in turn: they predict it, adapt the weights and the table,
-then count its bits. Counts are summed over tasks and weights averaged. All this has a fixed size,
-so every task can hold the model.
+a bit was 1 after its own hashed context: the word so far, whose counts are the corpus's word counts
+spread over the words' bits; the last bytes of the word, which spell new words; and the word so far
+together with the word before it, or with the last short word, which tells languages and subjects
+apart. Weights chosen by what the predictors know combine the votes, and a final table corrects the
+combined probability by what came true when it was given before. Words in another order therefore
+get another score.
+
+Tasks learn from every training text in turn: they predict, adapt the weights and the table, and
+count every bit. A word that recurs after the same words is worked out once per run of texts. Counts
+are summed over tasks and weights averaged. All this has a fixed size, so every task can hold the
+model.
 
 Word frequencies give a second, simpler score. The words are counted in tasks by word. Documents
 send their rarer words to the tasks that hold them and get partial sums back; frequent words, of
@@ -31,54 +33,103 @@ from pyspark.sql import functions as F
 
 from storelens.llm.common import materialise
 
-#: Cells per predictor, in slots of 16 that hold the four bits of half a byte.
-CELLS = 1 << 21
-#: Contexts of so many last bytes; the word so far and the two words so far come after them.
-ORDERS = (2, 3, 5)
-PREDICTORS = len(ORDERS) + 2
-PRIOR = 0.2
-GATES = 12
+#: Cells per predictor. The four bits of half a byte lie close together.
+CELLS = 1 << 23
+PREDICTORS = 4
+#: Bytes of a word that the second predictor looks back.
+RECENT = 3
+#: Letters of a short word. Such words tell languages and subjects apart.
+SHORT = 3
+PRIOR = 0.3
+#: How fast the mixing weights follow the text.
+RATE = 0.03
+#: Weights are chosen by what the predictors know, see ``_gate``.
+GATES = 6
 STEPS = 24
 #: Votes are kept as whole numbers of this fraction.
 VOTE = 1 / 16
-#: Bytes of text taken up together, and how many of them are predicted in one step.
-PIECE, BATCH = 1 << 18, 1 << 12
+#: Words taken up together, how many bytes are predicted in one step, and which share of the
+#: steps adapts the weights: there are few weights, while every step is counted.
+PIECE, BATCH, ADAPTING = 1 << 17, 1 << 13, 4
 _LINE = pa.struct([
     ("row", pa.int64()), ("doc_id", pa.int64()), ("training", pa.bool_()), ("n_tokens", pa.int64()), ("n_bytes", pa.int64()),
     ("base", pa.float64()), ("score", pa.float64()), ("known", pa.float64()),
 ])
 #: The end of a text, counted as a word; no real word contains a line end.
 END = b"\n"
-#: Stands before each text, so that no context reaches into the text before it.
-MARGIN = END * (max(ORDERS) + 1)
 #: Words that make up at least this share of the corpus are known to every task.
 FREQUENT = 1 / 50_000
 #: Rarer words per task.
 WORDS_PER_PART = 500_000
+#: Words that one task learns from in a large corpus, and tables of counts added up at once.
+WORDS_PER_TASK, TOGETHER = 200_000_000, 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 
 
-def _contexts(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per byte of ``text``: every predictor's hashed context, and the place in the word."""
-    n = len(text)
-    wide = text.astype(np.uint64)
-    found = np.zeros((PREDICTORS, n), np.uint64)
-    for row, order in enumerate(ORDERS):
-        for back in range(1, order + 1):
-            found[row, back:] |= wide[:-back] << np.uint64(8 * back)
+def _spelling(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words' bytes, each word closed by a space; where each word starts and its length; per
+    byte the hashes of the word so far and of its last bytes; and per word that of the whole."""
+    text = np.frombuffer(b" ".join(words) + b" ", np.uint8)
+    length = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    start = np.cumsum(length) - length
+    place = np.arange(len(text)) - np.repeat(start, length)
+    wide = text.astype(np.uint64) + np.uint64(1)
+    recent = np.zeros(len(text), np.uint64)
+    for back in range(1, RECENT + 1):
+        recent[back:] += np.where(place[back:] >= back, wide[:-back] << np.uint64(9 * back), np.uint64(0))
     # Differences of these sums are hashes of any stretch, wherever it stands.
-    power = np.cumprod(np.r_[np.uint64(1), np.full(n, _STEP)])
-    back = np.cumprod(np.r_[np.uint64(1), np.full(n, _BACK)])
-    sums = np.r_[np.uint64(0), np.cumsum((wide + np.uint64(1)) * power[:-1])]
-    place = np.arange(n)
-    after_gap = np.r_[True, (text[:-1] == 0x20) | (text[:-1] == END[0])]
-    start = np.maximum.accumulate(np.where(after_gap, place, 0))
-    for row, first in ((-2, start), (-1, start[np.maximum(start - 1, 0)])):
-        found[row] = (sums[:-1] - sums[first]) * back[first]
-    found = (found + np.arange(1, PREDICTORS + 1, dtype=np.uint64)[:, None]) * _STEP
-    found ^= found >> np.uint64(32)
-    return found, np.minimum(place - start, GATES - 1).astype(np.uint8)
+    power = np.cumprod(np.r_[np.uint64(1), np.full(len(text) - 1, _STEP)])
+    back = np.cumprod(np.r_[np.uint64(1), np.full(len(text) - 1, _BACK)])
+    sums = np.r_[np.uint64(0), np.cumsum(wide * power)[:-1]]
+    sofar = (sums - np.repeat(sums[start], length)) * np.repeat(back[start], length)
+    last = start + length - 1
+    return text, start, length, np.stack([sofar, recent]), sofar[last]
+
+
+def _runs(texts: list[list[bytes]]) -> Iterator[slice]:
+    """Runs of whole texts with about ``PIECE`` words each."""
+    first = size = 0
+    for i, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= PIECE or i == len(texts):
+            yield slice(first, i)
+            first, size = i, 0
+
+
+def _steps(texts: list[list[bytes]]) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, ...]]]:
+    """What there is to predict in ``texts``: each word once per word before it and last short
+    word before it. Returns every word's case, and runs of cases as (cases, how often each
+    occurs, where each starts, contexts per predictor and byte, bytes)."""
+    index = {END: 0}
+    row = np.fromiter((index.setdefault(word, len(index)) for text in texts for word in text), np.int64)
+    text, start, length, inside, whole = _spelling(list(index))
+    # The end of a text is a short word itself, so no context reaches into the text before.
+    before = np.r_[0, row[:-1]]
+    short = before[np.maximum.accumulate(np.where(length[before] <= SHORT + 1, np.arange(len(row)), 0))]
+    cases, case_of, times = np.unique((before * len(index) + short) * len(index) + row, return_inverse=True, return_counts=True)
+
+    def runs() -> Iterator[tuple[np.ndarray, ...]]:
+        earlier, word = np.divmod(cases, len(index))
+        earlier = np.stack(np.divmod(earlier, len(index)))
+        ends = np.cumsum(length[word])
+        first = 0
+        while first < len(cases):
+            done = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, done + BATCH, "right")))
+            own = slice(first, last)
+            size = length[word[own]]
+            starts = np.cumsum(size) - size
+            at = np.repeat(start[word[own]] - starts, size) + np.arange(size.sum())
+            known = np.repeat(whole[earlier[:, own]] * _STEP + np.uint64(1), size, axis=1)
+            spelled = inside[:, at]
+            context = np.concatenate([spelled, spelled[0] + known])
+            context = (context + np.arange(1, PREDICTORS + 1, dtype=np.uint64)[:, None]) * _STEP
+            context ^= context >> np.uint64(32)
+            yield own, times[own], starts, context, text[at].astype(np.int64)
+            first = last
+
+    return case_of, runs()
 
 
 def _bits(context: np.ndarray, byte: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -88,10 +139,10 @@ def _bits(context: np.ndarray, byte: np.ndarray) -> Iterator[tuple[int, np.ndarr
     for k in range(8):
         if k % 4 == 0:
             slot = (context + sofar.astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
-            slot = (slot >> np.uint64(64 - CELLS.bit_length() + 5)).astype(np.int64) * 16 + first
+            slot = (slot >> np.uint64(65 - CELLS.bit_length())).astype(np.int64) + first
             node = np.ones(len(byte), np.int64)
         bit = byte >> (7 - k) & 1
-        yield k, slot + node, bit, sofar
+        yield k, slot ^ node, bit, sofar
         node, sofar = node << 1 | bit, sofar << 1 | bit
 
 
@@ -104,27 +155,24 @@ def _step(x: np.ndarray, sofar: np.ndarray) -> np.ndarray:
     return sofar * STEPS + np.clip(x * 1.5 + STEPS / 2, 0, STEPS - 1).astype(np.int64)
 
 
-def _pieces(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(number of the first text, joined bytes, where each text starts) for runs of texts."""
-    first, size = 0, 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= PIECE or i + 1 == len(texts):
-            run = texts[first : i + 1]
-            starts = np.cumsum([0] + [len(MARGIN) + len(t) for t in run[:-1]])
-            yield first, np.frombuffer(b"".join(MARGIN + t for t in run), np.uint8), starts
-            first, size = i + 1, 0
+def _gate(votes: np.ndarray) -> np.ndarray:
+    """Which weights apply: by whether the word so far was seen, and whether it was after this
+    word or one with this ending."""
+    return (votes[0] != 0) * np.int64(3) + (votes[-2] != 0) + (votes[-1] != 0)
+
 
+def _mix(weights: np.ndarray, gate: np.ndarray, votes: np.ndarray) -> np.ndarray:
+    """The combined log odds: the votes weighted as their gate says."""
+    return (weights @ votes.astype(np.float32)).ravel().take(gate * len(gate) + np.arange(len(gate)))
 
-def _by_gate(text: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(gate, places, contexts, bytes) of everything that is to be predicted in a piece."""
-    context, gates = _contexts(text)
-    gates[(starts[:, None] + np.arange(len(MARGIN))).ravel()] = GATES
-    for gate in range(GATES):
-        places = np.flatnonzero(gates == gate)
-        for at in range(0, len(places), BATCH):
-            part = places[at : at + BATCH]
-            yield gate, part, context[:, part], text[part].astype(np.int64)
+
+def votes_of(counts: np.ndarray) -> np.ndarray:
+    """Log odds of a 1, in steps of ``VOTE``, from counts of zeros and ones."""
+    votes = np.empty(len(counts), np.int8)
+    for at in range(0, len(counts), 1 << 18):  # a little at a time, to save memory
+        part = counts[at : at + (1 << 18)] + np.float32(PRIOR)
+        votes[at : at + len(part)] = np.clip(np.rint(np.log(part[:, 1] / part[:, 0]) / np.float32(VOTE)), -127, 127)
+    return votes
 
 
 class Learner:
@@ -132,38 +180,44 @@ class Learner:
 
     def __init__(self) -> None:
         self.counts = np.zeros((PREDICTORS * CELLS, 2), np.float32)
-        self.weights = np.full((GATES, 8, PREDICTORS), 0.3)
-        self.curvature = np.tile(np.eye(PREDICTORS) * 50, (GATES, 8, 1, 1))
+        self.votes = np.zeros(PREDICTORS * CELLS, np.int8)
+        self.weights = np.full((8, GATES, PREDICTORS), 0.3 * VOTE, np.float32)
+        self.curvature = np.full((8, GATES, PREDICTORS), 1e4)
         self.came_true = np.zeros((2, 256 * STEPS))
-        self.n_bytes = 0
-
-    def learn(self, texts: list[bytes]) -> None:
-        """Predict each bit from what was counted before it, adapt to the outcome, then count it."""
-        pairs, flat = self.counts.view(np.complex64).ravel(), self.counts.ravel()  # one lookup for both counts
-        for _, text, starts in _pieces(texts):
-            self.n_bytes += len(text)
-            for gate, _, context, byte in _by_gate(text, starts):
+        self.pieces = self.n_words = 0
+
+    def learn(self, texts: list[list[bytes]]) -> None:
+        """Predict bits from what was counted before, adapt to the outcome, and count all bits."""
+        flat = self.counts.ravel()
+        for run in _runs(texts):
+            for number, (_, times, starts, context, byte) in enumerate(_steps(texts[run])[1]):
+                often = np.repeat(times, np.diff(np.r_[starts, len(byte)])).astype(np.float32)
+                added = np.tile(often, PREDICTORS)
                 for k, cells, bit, sofar in _bits(context, byte):
-                    seen = pairs.take(cells)
-                    votes = np.log((seen.imag + np.float32(PRIOR)) / (seen.real + np.float32(PRIOR)))
-                    x = self.weights[gate, k].astype(np.float32) @ votes
-                    p = _squash(x)
-                    entry = _step(x, sofar)
-                    self.came_true += [np.bincount(entry, minlength=256 * STEPS), np.bincount(entry, bit, 256 * STEPS)]
-                    self.curvature[gate, k] += (votes * (p * (1 - p))) @ votes.T
-                    self.weights[gate, k] += np.linalg.solve(self.curvature[gate, k], votes @ (bit - p).astype(np.float32))
-                    np.add.at(flat, (cells << 1 | bit).ravel(), np.float32(1))
-
-
-def votes_of(counts: np.ndarray) -> np.ndarray:
-    """Log odds of a 1, in steps of ``VOTE``, from counts of zeros and ones."""
-    odds = np.log((counts[:, 1] + np.float32(PRIOR)) / (counts[:, 0] + np.float32(PRIOR)))
-    return np.clip(np.rint(odds / VOTE), -127, 127).astype(np.int8)
+                    if number % ADAPTING == 0:
+                        self._adapt(k, self.votes.take(cells), often, bit, sofar)
+                    np.add.at(flat, (cells << 1 | bit).ravel(), added)
+            self.n_words += sum(map(len, texts[run]))
+            self.pieces += 1
+            if self.pieces % max(1, self.pieces // 4) == 0:
+                self.votes = votes_of(self.counts)
+
+    def _adapt(self, k: int, votes: np.ndarray, often: np.ndarray, bit: np.ndarray, sofar: np.ndarray) -> None:
+        """Predict bit ``k``; note in the correcting table what came true, and take one gradient
+        step for the weights, scaled by how curved the cost was lately."""
+        gate = _gate(votes)
+        x = _mix(self.weights[k], gate, votes)
+        p, entry = _squash(x), _step(x, sofar)
+        self.came_true += [np.bincount(entry, often, 256 * STEPS), np.bincount(entry, often * bit, 256 * STEPS)]
+        here = (gate == np.arange(GATES)[:, None]) * often
+        votes = votes.astype(np.float32).T
+        self.curvature[k] += RATE * ((here * (p * (1 - p))) @ (votes * votes) - self.curvature[k])
+        self.weights[k] += RATE * ((here * (bit - p)) @ votes) / (self.curvature[k] + 100)
 
 
 @dataclass
 class MixingModel:
-    """Votes per cell, mixing weights per gate and bit, and the correcting table."""
+    """Votes per cell, mixing weights per bit and gate, and the correcting table."""
 
     votes: np.ndarray
     weights: np.ndarray
@@ -173,21 +227,24 @@ class MixingModel:
     def build(cls, votes: np.ndarray, weights: np.ndarray, came_true: np.ndarray) -> MixingModel:
         centres = np.tile(_squash((np.arange(STEPS) - STEPS / 2 + 0.5) / 1.5), 256)
         correction = (came_true[1] + 200 * centres) / (came_true[0] + 200)
-        return cls(votes, (weights * VOTE).astype(np.float32), correction.astype(np.float32))
+        return cls(votes, weights.astype(np.float32), correction.astype(np.float32))
 
-    def log10(self, texts: list[bytes]) -> np.ndarray:
+    def log10(self, texts: list[list[bytes]]) -> np.ndarray:
         """log10 of each text's probability."""
         total = np.zeros(len(texts))
-        for first, text, starts in _pieces(texts):
-            cost = np.zeros(len(text))
-            for gate, places, context, byte in _by_gate(text, starts):
+        for run in _runs(texts):
+            case_of, steps = _steps(texts[run])
+            cost = np.zeros(case_of.max() + 1)
+            for own, _, starts, context, byte in steps:
                 product = np.ones(len(byte))
                 for k, cells, bit, sofar in _bits(context, byte):
-                    x = self.weights[gate, k] @ self.votes.take(cells).astype(np.float32)
+                    votes = self.votes.take(cells)
+                    x = _mix(self.weights[k], _gate(votes), votes)
                     p = np.clip((_squash(x) + self.correction[_step(x, sofar)]) / 2, 1e-5, 1 - 1e-5)
                     product *= np.abs(1 - bit - p)
-                cost[places] = np.log10(product)
-            total[first : first + len(starts)] = np.add.reduceat(cost, starts)
+                cost[own] = np.add.reduceat(np.log10(product), starts)
+            lengths = np.array([len(text) for text in texts[run]])
+            total[run] = np.add.reduceat(cost[case_of], np.cumsum(lengths) - lengths)
         return total
 
 
@@ -218,39 +275,58 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield drain(seen)
 
 
-def _train(texts: DataFrame) -> MixingModel:
-    """Learn from every text, in as many tasks as run at once; each sends one table of counts."""
+def _train(texts: DataFrame, n_words: int) -> MixingModel:
+    """Learn from every text of ``texts``, which have ``n_words`` words together.
+
+    There are as many tasks as run at once, or more in a large corpus, so that a lost one repeats
+    little. Each sends one table of counts, in blocks. Tables are added up in rounds of at most
+    ``TOGETHER``, so no task receives more of them however many there are.
+    """
     blocks = 64
-    schema = "block int, numbers binary"
+    schema = "block int, task int, numbers binary"
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = None
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 own = own or Learner()
-                own.learn([b" ".join(tokens(text.as_py())) for text in batch["text"][start : start + 500]])
+                own.learn([tokens(text.as_py()) for text in batch["text"][start : start + 500]])
         if own:
-            for block, part in enumerate(own.counts.reshape(blocks, -1)):
-                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([part.tobytes()], pa.binary())], names=["block", "numbers"])
-            learned = np.r_[own.n_bytes, own.n_bytes * own.weights.ravel(), own.came_true.ravel()]
-            yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([learned.tobytes()], pa.binary())], names=["block", "numbers"])
+            task = TaskContext.get().partitionId()
+            learned = np.r_[own.n_words, own.n_words * own.weights.ravel(), own.came_true.ravel()]
+            for block, part in [*enumerate(own.counts.reshape(blocks, -1)), (-1, learned)]:
+                yield sent(block, task, part)
+
+    def sent(block: int, task: int, numbers: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array([block], pa.int32()), pa.array([task], pa.int32()), pa.array([numbers.tobytes()], pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, names=["block", "task", "numbers"])
 
     def added(table: pa.Table) -> pa.Table:
-        block = table["block"][0].as_py()
+        block, task = table["block"][0].as_py(), table["task"][0].as_py()
         total = sum(np.frombuffer(x.as_buffer(), np.float64 if block < 0 else np.float32) for x in table["numbers"])
-        numbers = total if block < 0 else votes_of(total.reshape(-1, 2))
-        return pa.table({"block": table["block"][:1], "numbers": pa.array([numbers.tobytes()], pa.binary())})
-
-    tasks = texts.sparkSession.sparkContext.defaultParallelism
-    rows = texts.coalesce(tasks).mapInArrow(learn, schema).groupBy("block").applyInArrow(added, schema).collect()
+        return pa.Table.from_batches([sent(block, task // TOGETHER, total)])
+
+    def voted(table: pa.Table) -> pa.Table:
+        table = added(table)
+        block, numbers = table["block"][0].as_py(), table["numbers"][0].as_buffer()
+        if block < 0:
+            return table
+        return pa.Table.from_batches([sent(block, 0, votes_of(np.frombuffer(numbers, np.float32).reshape(-1, 2)))])
+
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, n_words // WORDS_PER_TASK)
+    tables = texts.coalesce(tasks).mapInArrow(learn, schema)
+    while tasks > TOGETHER:
+        tables = tables.groupBy("block", F.floor(F.col("task") / TOGETHER).alias("round")).applyInArrow(added, schema)
+        tasks = -(-tasks // TOGETHER)
+    rows = tables.groupBy("block").applyInArrow(voted, schema).collect()
     if not rows:
         blank = Learner()
         return MixingModel.build(votes_of(blank.counts), blank.weights, blank.came_true)
     found = {row["block"]: row["numbers"] for row in rows}
     learned = np.frombuffer(found[-1], np.float64)
-    n_bytes, weights, came_true = np.split(learned, [1, 1 + GATES * 8 * PREDICTORS])
+    seen, weights, came_true = np.split(learned, [1, 1 + GATES * 8 * PREDICTORS])
     votes = np.frombuffer(b"".join(found[block] for block in range(blocks)), np.int8)
-    return MixingModel.build(votes, weights.reshape(GATES, 8, PREDICTORS) / n_bytes, came_true.reshape(2, -1))
+    return MixingModel.build(votes, weights.reshape(8, GATES, PREDICTORS) / seen, came_true.reshape(2, -1))
 
 
 def score(docs: DataFrame, training: Column) -> DataFrame:
@@ -269,7 +345,7 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     counted = learned.mapInArrow(_count, "word binary, hash bigint, count bigint")
     words = materialise(counted.groupBy("word", "hash").agg(F.sum("count").alias("count")), "words")
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("word")).first()
-    mixing = docs.sparkSession.sparkContext.broadcast(_train(learned))
+    mixing = docs.sparkSession.sparkContext.broadcast(_train(learned, total))
     parts = max(4, -(-distinct // WORDS_PER_PART))
 
     def known(counts: np.ndarray) -> np.ndarray:
@@ -289,7 +365,7 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
                 index: dict[bytes, int] = {}
                 word, owner, times, docs_here = [], [], [], []
                 found_in = [tokens(text.as_py()) for text in piece["text"]]
-                scores = mixing.value.log10([b" ".join(found) for found in found_in]).tolist()
+                scores = mixing.value.log10(found_in).tolist()
                 for i, (doc_id, found, training_row) in enumerate(zip(piece["doc_id"], found_in, piece["training"])):
                     here, often_here = [], []
                     for w, n in Counter(found).items():

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,6 +103,18 @@ def test_language_model_counts_and_prefers_seen_words(spark, texts):
     assert all(r.score < 0 and r.bits_per_byte > 0 for r in got.values())
 
 
+def test_language_model_base_score_equals_counting_by_hand(spark, texts, monkeypatch):
+    monkeypatch.setattr(lm_score, "TOGETHER", 2)  # tables of counts are added up in several rounds
+    words = [[*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), "\n"] for text in texts]
+    seen = Counter(word for i, found in enumerate(words) if i % 3 for word in found)
+    total = seen.total()
+    for row in lm_score.score(docs(spark, texts), F.col("doc_id") % 3 != 0).collect():
+        found = words[row.doc_id]
+        expected = sum(math.log10((seen[word] + 0.1) / (total + 0.1 * (len(seen) + 1))) for word in found)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(found), sum(word in seen for word in found), total)
+        assert math.isclose(row.base_score, expected, rel_tol=1e-9) and row.score < 0
+
+
 def test_language_model_knows_the_order_of_words(spark):
     order = {a: b for a, b in zip(WORDS, [*WORDS[1:], WORDS[0]])}
     chain = [WORDS[0]]
