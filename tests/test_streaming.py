@@ -74,7 +74,27 @@ def test_monthly_sales_stream(spark, staged):
     expected = jobs.monthly_sales(spark, folder)
     assert result.schema == expected.schema
     assert_same_rows(result.collect(), expected.collect())
-    assert spark.read.parquet(f"{out}/sales_detail").select("batch").distinct().count() > 1
+    emitted = spark.read.parquet(f"{out}/monthly_sales")
+    versions = emitted.groupBy("Year", "Month").agg(F.count_distinct("version").alias("versions"), F.max("version").alias("last"))
+    assert versions.agg(F.max("versions")).first()[0] > 2  # months are updated while lines arrive
+    # A stop before the last figures were written, then an earlier date in mid-month.
+    last = emitted.agg(F.max("version")).first()[0]
+    os.rename(f"{out}/monthly_sales/version={last}", f"{out}/_lost_version")
+    result = jobs.streaming_monthly_sales(spark, folder, target=out)
+    assert_same_rows(result.collect(), expected.collect())
+    early = jobs.streaming_monthly_sales(spark, folder, as_of="2022-03-10", target=out)
+    assert_same_rows(early.collect(), jobs.monthly_sales(spark, folder, "2022-03-10").collect())
+
+
+def test_only_lines_that_still_wait_are_offered_again(spark, staged):
+    folder, _ = staged
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    jobs.streaming_sales_detail(spark, folder, as_of="2021-06-30", target=out)
+    waiting = spark.read.parquet(f"{out}/waiting_lines")
+    at_first = waiting.where("run = 1").count()
+    jobs.streaming_sales_detail(spark, folder, target=out)
+    waiting = spark.read.parquet(f"{out}/waiting_lines")
+    assert 0 < waiting.where("run = 2").count() < at_first
 
 
 def test_sales_detail_stream_follows_a_later_date_and_a_late_invoice(spark, staged):
