@@ -27,6 +27,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ STEPS = 24
 VOTE = 1 / 16
 #: Words taken up together, how many bytes are predicted in one step, and which share of the
 #: steps adapts the weights: there are few weights, while every step is counted.
-PIECE, BATCH, ADAPTING = 1 << 17, 1 << 13, 4
+PIECE, BATCH, ADAPTING = 1 << 18, 1 << 13, 8
 _LINE = pa.struct([
     ("row", pa.int64()), ("doc_id", pa.int64()), ("training", pa.bool_()), ("n_tokens", pa.int64()), ("n_bytes", pa.int64()),
     ("base", pa.float64()), ("score", pa.float64()), ("known", pa.float64()),
@@ -170,7 +171,7 @@ def votes_of(counts: np.ndarray) -> np.ndarray:
     """Log odds of a 1, in steps of ``VOTE``, from counts of zeros and ones."""
     votes = np.empty(len(counts), np.int8)
     for at in range(0, len(counts), 1 << 18):  # a little at a time, to save memory
-        part = counts[at : at + (1 << 18)] + np.float32(PRIOR)
+        part = counts[at : at + (1 << 18)].astype(np.float32) + np.float32(PRIOR)
         votes[at : at + len(part)] = np.clip(np.rint(np.log(part[:, 1] / part[:, 0]) / np.float32(VOTE)), -127, 127)
     return votes
 
@@ -179,7 +180,7 @@ class Learner:
     """One task's counts of zeros and ones per cell, mixing weights and correcting table."""
 
     def __init__(self) -> None:
-        self.counts = np.zeros((PREDICTORS * CELLS, 2), np.float32)
+        self.counts = np.zeros((PREDICTORS * CELLS, 2), np.uint32)
         self.votes = np.zeros(PREDICTORS * CELLS, np.int8)
         self.weights = np.full((8, GATES, PREDICTORS), 0.3 * VOTE, np.float32)
         self.curvature = np.full((8, GATES, PREDICTORS), 1e4)
@@ -192,14 +193,14 @@ class Learner:
         for run in _runs(texts):
             for number, (_, times, starts, context, byte) in enumerate(_steps(texts[run])[1]):
                 often = np.repeat(times, np.diff(np.r_[starts, len(byte)])).astype(np.float32)
-                added = np.tile(often, PREDICTORS)
+                added = np.tile(often, PREDICTORS).astype(np.uint32)
                 for k, cells, bit, sofar in _bits(context, byte):
                     if number % ADAPTING == 0:
                         self._adapt(k, self.votes.take(cells), often, bit, sofar)
                     np.add.at(flat, (cells << 1 | bit).ravel(), added)
             self.n_words += sum(map(len, texts[run]))
             self.pieces += 1
-            if self.pieces % max(1, self.pieces // 4) == 0:
+            if self.pieces & (self.pieces - 1) == 0:  # as often as the text doubles
                 self.votes = votes_of(self.counts)
 
     def _adapt(self, k: int, votes: np.ndarray, often: np.ndarray, bit: np.ndarray, sofar: np.ndarray) -> None:
@@ -275,6 +276,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield drain(seen)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in few bytes: most are small, so their higher bytes lie together and are zero."""
+    planes = np.ascontiguousarray(counts.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
 def _train(texts: DataFrame, n_words: int) -> MixingModel:
     """Learn from every text of ``texts``, which have ``n_words`` words together.
 
@@ -288,30 +300,32 @@ def _train(texts: DataFrame, n_words: int) -> MixingModel:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = None
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
+            for start in range(0, batch.num_rows, 1000):
                 own = own or Learner()
-                own.learn([tokens(text.as_py()) for text in batch["text"][start : start + 500]])
+                own.learn([tokens(text.as_py()) for text in batch["text"][start : start + 1000]])
         if own:
             task = TaskContext.get().partitionId()
             learned = np.r_[own.n_words, own.n_words * own.weights.ravel(), own.came_true.ravel()]
-            for block, part in [*enumerate(own.counts.reshape(blocks, -1)), (-1, learned)]:
-                yield sent(block, task, part)
+            yield sent(-1, task, learned.tobytes())
+            for block, part in enumerate(own.counts.reshape(blocks, -1)):
+                yield sent(block, task, _packed(part))
 
-    def sent(block: int, task: int, numbers: np.ndarray) -> pa.RecordBatch:
-        columns = [pa.array([block], pa.int32()), pa.array([task], pa.int32()), pa.array([numbers.tobytes()], pa.binary())]
+    def sent(block: int, task: int, numbers: bytes) -> pa.RecordBatch:
+        columns = [pa.array([block], pa.int32()), pa.array([task], pa.int32()), pa.array([numbers], pa.binary())]
         return pa.RecordBatch.from_arrays(columns, names=["block", "task", "numbers"])
 
-    def added(table: pa.Table) -> pa.Table:
+    def total(table: pa.Table) -> tuple[int, int, np.ndarray]:
         block, task = table["block"][0].as_py(), table["task"][0].as_py()
-        total = sum(np.frombuffer(x.as_buffer(), np.float64 if block < 0 else np.float32) for x in table["numbers"])
-        return pa.Table.from_batches([sent(block, task // TOGETHER, total)])
+        read = _unpacked if block >= 0 else np.frombuffer
+        return block, task // TOGETHER, sum(read(numbers.as_py()) for numbers in table["numbers"])
+
+    def added(table: pa.Table) -> pa.Table:
+        block, task, numbers = total(table)
+        return pa.Table.from_batches([sent(block, task, _packed(numbers) if block >= 0 else numbers.tobytes())])
 
     def voted(table: pa.Table) -> pa.Table:
-        table = added(table)
-        block, numbers = table["block"][0].as_py(), table["numbers"][0].as_buffer()
-        if block < 0:
-            return table
-        return pa.Table.from_batches([sent(block, 0, votes_of(np.frombuffer(numbers, np.float32).reshape(-1, 2)))])
+        block, task, numbers = total(table)
+        return pa.Table.from_batches([sent(block, task, (votes_of(numbers.reshape(-1, 2)) if block >= 0 else numbers).tobytes())])
 
     tasks = max(texts.sparkSession.sparkContext.defaultParallelism, n_words // WORDS_PER_TASK)
     tables = texts.coalesce(tasks).mapInArrow(learn, schema)
