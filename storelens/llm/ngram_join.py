@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.common import gram_hashes, hashed_words, materialise
+from storelens.llm.common import gram_hashes, materialise, word_hashes
 from storelens.llm.graphs import components
 
 N = 5
@@ -32,10 +32,18 @@ FREQUENT = 0.002
 BLOCK, COLUMNS = 1024, 4096
 
 
-def ngram_set(text: str | None, known: dict[bytes, int]) -> np.ndarray:
-    """Sorted distinct hashes of the text's 5-grams; of fewer words, the one of all of them."""
-    words = hashed_words((text or "").encode().lower().split(), known)
-    return np.unique(gram_hashes(words, min(N, len(words)))) if len(words) else np.zeros(0, np.uint64)
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]][: len(values)]]
+
+
+def ngram_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Per text, sorted distinct hashes of its 5-grams; of fewer words, the one of all of them."""
+    for at in range(0, len(texts), 500):  # a few texts at a time, to save memory
+        words, start = word_hashes(texts[at : at + 500])
+        grams = gram_hashes(words, N)
+        for a, b in zip(start[:-1].tolist(), start[1:].tolist()):
+            yield _distinct(grams[a : b - N + 1]) if b - a >= N else gram_hashes(words[a:b], b - a) if b > a else words[:0]
 
 
 def class_of(grams: np.ndarray) -> int:
@@ -44,20 +52,29 @@ def class_of(grams: np.ndarray) -> int:
 
 
 def codes(grams: np.ndarray) -> np.ndarray:
-    """32-bit codes of n-grams. Two n-grams with one code can only add candidates, not lose any."""
-    return np.unique((grams >> np.uint64(32)).astype(np.uint32))
+    """32-bit codes of n-grams, by which frequent ones are told from rare ones."""
+    return _distinct(grams.astype(np.uint32))
+
+
+def places(grams: np.ndarray, fragments: int) -> np.ndarray:
+    """Sorted distinct numbers of n-grams: the fragment, then the 32-bit code.
+
+    Two n-grams with one number can only add candidates, not lose any. As fragments hold a bounded
+    number of n-grams, a larger corpus does not make that more frequent.
+    """
+    fragment = (grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)
+    return _distinct(fragment << np.uint64(32) | grams & np.uint64(0xFFFFFFFF))
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each row's class and set size, then the codes found often among the batch's classes."""
-    known: dict[bytes, int] = {}
     for batch in batches:
         classes, sizes, found = [], [], {}
-        for text in batch["text"]:
-            grams = ngram_set(text.as_py(), known)
+        for grams in ngram_sets(batch["text"]):
             classes.append(class_of(grams))
             sizes.append(len(grams))
-            found.setdefault(classes[-1], codes(grams))
+            if classes[-1] not in found:
+                found[classes[-1]] = codes(grams)
         empty = pa.nulls(len(classes), pa.int64())
         yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(classes), pa.array(sizes, pa.int64()), empty, empty], names=["doc_id", "class", "n", "code", "count"])
         code, count = np.unique(np.concatenate(list(found.values()) or [np.zeros(0, np.uint32)]), return_counts=True)
@@ -88,21 +105,22 @@ def _candidates(docs: DataFrame, frequent: np.ndarray, fragments: int) -> DataFr
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
+    def ordered_last(place: np.ndarray) -> np.ndarray:
+        """Whether the n-grams with these numbers are frequent."""
+        code, often = place.astype(np.uint32), shared.value
+        return often[np.minimum(np.searchsorted(often, code), len(often) - 1)] == code if len(often) else np.zeros(len(code), bool)
+
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
         # Classes are numbered with 16 bits within each piece of a batch.
         for batch in (whole.slice(at, 50_000) for whole in batches for at in range(0, whole.num_rows, 50_000)):
             seen, owners, posted, spare = set(), [], [], []
-            for text in batch["text"]:
-                grams = ngram_set(text.as_py(), known)
+            for grams in ngram_sets(batch["text"]):
                 if not len(grams) or (name := class_of(grams)) in seen:
                     continue
                 seen.add(name)
                 quarter = len(grams) - -(-PERCENT * len(grams) // 100) + 1
-                code = codes(grams)
-                last = np.zeros(len(code), bool)
-                if len(shared.value):
-                    last = shared.value[np.minimum(np.searchsorted(shared.value, code), len(shared.value) - 1)] == code
+                code = places(grams, fragments)
+                last = ordered_last(code)
                 code = np.concatenate([code[~last], code[last][: max(0, quarter - int((~last).sum()))]])
                 owners.append(name)
                 posted.append(code)
@@ -111,13 +129,13 @@ def _candidates(docs: DataFrame, frequent: np.ndarray, fragments: int) -> DataFr
                 continue
             code = np.concatenate(posted)
             owner = np.repeat(np.arange(len(owners), dtype=np.uint16), [len(x) for x in posted])
-            part = (code.astype(np.uint64) * np.uint64(fragments)) >> np.uint64(32)
+            part = code >> np.uint64(32)
             order = np.argsort(part, kind="stable")
             cuts = np.searchsorted(part[order], np.arange(fragments + 1))
             table = np.array([owners, spare], np.int64)
             for f in np.flatnonzero(np.diff(cuts)):
                 chosen = order[cuts[f] : cuts[f + 1]]
-                yield _pack({"part": [f], "class": [table], "code": [code[chosen]], "number": [owner[chosen]]})
+                yield _pack({"part": [f], "class": [table], "code": [code[chosen].astype(np.uint32)], "number": [owner[chosen]]})
 
     def share(table: pa.Table) -> pa.Table:
         """Postings of codes that several classes have, with the number of those classes."""
@@ -128,6 +146,7 @@ def _candidates(docs: DataFrame, frequent: np.ndarray, fragments: int) -> DataFr
             name.append(owners[0][owner])
             spare.append(owners[1][owner].astype(np.int32))
         code, name, spare = np.concatenate(code), np.concatenate(name), np.concatenate(spare)
+        fragment = np.uint64(table["part"][0].as_py()) << np.uint64(32)
         for distinct in (False, True):  # drop codes posted once, then copies of a class, then again
             order = np.lexsort((name, code)) if distinct else np.argsort(code)
             code, name, spare = code[order], name[order], spare[order]
@@ -137,9 +156,8 @@ def _candidates(docs: DataFrame, frequent: np.ndarray, fragments: int) -> DataFr
             _, where, count = np.unique(code, return_inverse=True, return_counts=True)
             count = count[where]
             code, name, spare, count = code[count > 1], name[count > 1], spare[count > 1], count[count > 1]
-        if len(shared.value) and len(code):
-            last = shared.value[np.minimum(np.searchsorted(shared.value, code), len(shared.value) - 1)] == code
-            count = np.where(last, np.int64(1) << 30, count)
+        count = np.where(ordered_last(code), np.int64(1) << 30, count)
+        code = fragment | code
         part = name % fragments
         rows: dict[str, list] = {"part": [], "class": [], "code": [], "number": []}
         for p in np.unique(part):
@@ -152,7 +170,7 @@ def _candidates(docs: DataFrame, frequent: np.ndarray, fragments: int) -> DataFr
 
     def rarest(table: pa.Table) -> pa.Table:
         """Of each class's shared codes, those that lie in its rarest quarter."""
-        name, code, number = _arrays(table, ("class", np.int64), ("code", np.uint32), ("number", np.int32))
+        name, code, number = _arrays(table, ("class", np.int64), ("code", np.uint64), ("number", np.int32))
         count, spare = number.reshape(-1, 2).T
         order = np.lexsort((code, count, name))
         name, code, spare = name[order], code[order], spare[order]
@@ -234,9 +252,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     wanted = clusters.join(sizes, "cluster").join(members.groupBy("class").agg(F.min("doc_id").alias("doc_id")), "class")
 
     def regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
         for batch in batches:
-            sets = [ngram_set(text.as_py(), known) for text in batch["text"]]
+            sets = list(ngram_sets(batch["text"]))
             same = [class_of(s) == name for s, name in zip(sets, batch["class"].to_pylist())]
             out = pa.RecordBatch.from_arrays(
                 [batch["class"], batch["cluster"], batch["blocks"], pa.array([s.tobytes() for s in sets], pa.binary())],

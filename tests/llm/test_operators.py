@@ -9,11 +9,13 @@ import re
 import uuid
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from storelens.llm import decontamination, fingerprints, language_id, lm_score, ngram_join, packing, toxicity, url_rules, warc
+from storelens.llm import common, decontamination, fingerprints, language_id, lm_score, ngram_join, packing, toxicity, url_rules, warc
 from storelens.llm.line_dedup import drop_shared_lines
 from storelens.llm.ordering import with_next
 
@@ -67,6 +69,30 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_passages_whose_hashes_agree_in_part_are_no_candidates(spark):
+    """Among so many made-up passages, some agree in either half of their hashes by chance."""
+    passages = [f"a b c d {i}" for i in range(300_000)]
+    grams = np.concatenate(list(ngram_join.ngram_sets(pa.array(passages))))
+    chosen = set()
+    for half in (grams >> np.uint64(32), grams & np.uint64(0xFFFFFFFF)):
+        order = np.argsort(half)
+        twin = np.flatnonzero(half[order][1:] == half[order][:-1])
+        assert len(np.unique(grams)) == len(passages) and len(twin)
+        chosen |= {*order[twin[:1]].tolist(), *order[twin[:1] + 1].tolist()}
+    rows = docs(spark, [passages[i] for i in sorted(chosen)]).coalesce(1)
+    assert ngram_join._candidates(rows, np.zeros(0, np.uint32), 1 << 12).count() == 0
+
+
+def test_words_are_hashed_alike_wherever_they_stand(monkeypatch):
+    texts = pa.array([None, "", " \n", "one TWO\x0bthree", "two", "É é\x1c", "long" * 40 + " one", " three  one "])
+    whole, start = common.word_hashes(texts)
+    assert start.tolist() == [0, 0, 0, 0, 3, 4, 6, 8, 10]
+    assert whole[1] == whole[3] and whole[0] == whole[7] == whole[9] and whole[2] == whole[8]
+    assert len(np.unique(whole)) == 6
+    monkeypatch.setattr(common, "PIECE", 4)
+    assert common.word_hashes(texts)[0].tolist() == whole.tolist()
+
+
 def test_contamination_marks_every_window(spark):
     item, short = prose(7, 14), ["only", "four", "words", "here"]
     rows = [
