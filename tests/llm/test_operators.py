@@ -141,6 +141,14 @@ def test_language_model_base_score_equals_counting_by_hand(spark, texts, monkeyp
         assert math.isclose(row.base_score, expected, rel_tol=1e-9) and row.score < 0
 
 
+def test_language_model_adapts_to_every_bit(monkeypatch):
+    monkeypatch.setattr(lm_score, "CELLS", 1 << 16)
+    texts = [[*(f"{word}{i}".encode() for word in WORDS), lm_score.END] for i in range(1000)]
+    learner = lm_score.Learner()
+    learner.learn(texts)
+    assert learner.came_true[0].sum() == 8 * sum(len(word) + 1 for text in texts for word in text)
+
+
 def test_language_model_knows_the_order_of_words(spark):
     order = {a: b for a, b in zip(WORDS, [*WORDS[1:], WORDS[0]])}
     chain = [WORDS[0]]
