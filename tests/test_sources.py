@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from storelens.sources import schemas
+from storelens.sources import schemas, tables
 from storelens.sources.sinks import number_rows
 from storelens.sources.tables import SchemaMismatch, Tables, read_table
 
@@ -51,3 +51,13 @@ def test_numbering_keeps_every_row_of_a_shuffled_batch(spark, shape):
         batch = rows.join(spark.range(300_000).withColumn("other", F.col("id") * 2), "id")
     found = number_rows(batch, 10, "key").agg(F.count("key"), F.count_distinct("key"), F.min("key"), F.max("key")).first()
     assert tuple(found) == (300_000, 300_000, 11, 300_010)
+
+
+def test_distinct_lines_are_shared_out_by_invoice(spark, monkeypatch):
+    monkeypatch.setattr(tables, "LINES_PER_TASK", 3)
+    rows = [(1, 10, 7), (1, 10, 7), (2, 10, 8), (3, 11, 7), (4, 12, 9), (4, 12, 9)]
+    lines = tables.distinct_lines(spark.createDataFrame(rows, "InvoiceLineId bigint, InvoiceId bigint, TrackId bigint"))
+    assert sorted(map(tuple, lines.collect())) == sorted(set(rows))
+    assert lines.rdd.getNumPartitions() == 3
+    plan = lines.groupBy("InvoiceId").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
