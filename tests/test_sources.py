@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from storelens.operators.sales import sales_lines
 from storelens.sources import schemas, tables
 from storelens.sources.sinks import number_rows
 from storelens.sources.tables import SchemaMismatch, Tables, read_table
@@ -61,3 +62,9 @@ def test_distinct_lines_are_shared_out_by_invoice(spark, monkeypatch):
     assert lines.rdd.getNumPartitions() == 3
     plan = lines.groupBy("InvoiceId").count()._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_sales_lines_stream_past_customers_and_tracks(spark):
+    empty = {name: spark.createDataFrame([], schemas.SOURCES[name]) for name in ("invoiceline", "invoice", "patron", "track")}
+    plan = sales_lines(Tables(empty))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("ShuffledHashJoin [CustomerId") == 1 and plan.count("ShuffledHashJoin [TrackId") == 1
