@@ -75,12 +75,13 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(grams))
             if classes[-1] not in found:
                 found[classes[-1]] = codes(grams)
+        names = ["doc_id", "text_hash", "class", "n", "code", "count"]
         empty = pa.nulls(len(classes), pa.int64())
-        yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(classes), pa.array(sizes, pa.int64()), empty, empty], names=["doc_id", "class", "n", "code", "count"])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), batch["text_hash"], pa.array(classes, pa.int64()), pa.array(sizes, pa.int64()), empty, empty], names=names)
         code, count = np.unique(np.concatenate(list(found.values()) or [np.zeros(0, np.uint32)]), return_counts=True)
         often = count >= max(4, FREQUENT / 2 * len(found))
         none = pa.nulls(int(often.sum()), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(code[often].astype(np.int64)), pa.array(count[often].astype(np.int64))], names=["doc_id", "class", "n", "code", "count"])
+        yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(code[often].astype(np.int64)), pa.array(count[often].astype(np.int64))], names=names)
 
 
 def _pack(rows: dict[str, list]) -> pa.RecordBatch:
@@ -209,8 +210,9 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 def linked(table: pa.Table) -> pa.Table:
     """Links that join what is alike within each cluster: every class to one it can reach."""
-    names, clusters = table["class"].to_numpy(), table["cluster"].to_numpy()
-    sets = [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
+    names, once = np.unique(table["class"].to_numpy(), return_index=True)  # copies without an id may come several times
+    clusters = table["cluster"].to_numpy()[once]
+    sets = [np.frombuffer(table["grams"][i].as_buffer(), np.uint64) for i in once.tolist()]
     a, b = [], []
     for rows in np.split(np.argsort(clusters, kind="stable"), np.cumsum(np.unique(clusters, return_counts=True)[1])[:-1]):
         size = np.array([len(sets[i]) for i in rows])
@@ -243,8 +245,9 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    read = materialise(docs.mapInArrow(_read, "doc_id bigint, class bigint, n bigint, code bigint, count bigint"), "ngram-sets")
-    members = read.where("n is not null").select("doc_id", "class", "n")
+    docs = docs.withColumn("text_hash", F.xxhash64("text"))
+    read = materialise(docs.mapInArrow(_read, "doc_id bigint, text_hash bigint, class bigint, n bigint, code bigint, count bigint"), "ngram-sets")
+    members = read.where("n is not null").select("doc_id", "text_hash", "class", "n")
     rows, total = members.agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
     # At most (n-grams per document / FREQUENT) codes reach this share.
     often = read.where("code is not null").groupBy("code").agg(F.sum("count").alias("count")).where(F.col("count") >= FREQUENT * rows)
@@ -254,8 +257,10 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     found = materialise(_candidates(docs, frequent, fragments), "candidates")
     stars = found.join(found.groupBy("code").agg(F.min("class").alias("b")), "code").select(F.col("class").alias("a"), "b").where("a <> b")
     clusters = components(stars).select(F.col("node").alias("class"), F.col("label").alias("cluster"))
+    # A class's text is that of one of its rows, if possible of one with an id.
+    row = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_hash")
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("class") / BLOCK).cast("int").alias("blocks"))
-    wanted = clusters.join(sizes, "cluster").join(members.groupBy("class").agg(F.min("doc_id").alias("doc_id")), "class")
+    wanted = clusters.join(sizes, "cluster").join(members.groupBy("class").agg(F.min(row).alias("row")), "class")
 
     def regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -267,7 +272,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
             )
             yield out.filter(pa.array(same, pa.bool_()))
 
-    sets = docs.join(wanted, "doc_id").select("text", "class", "cluster", "blocks").mapInArrow(
+    found_again = docs["doc_id"].eqNullSafe(wanted["row.doc_id"]) & (docs["text_hash"] == wanted["row.text_hash"])
+    sets = docs.join(wanted, found_again).select("text", "class", "cluster", "blocks").mapInArrow(
         regrouped, "class bigint, cluster bigint, blocks int, grams binary"
     )
     # A large cluster is compared block by block: each class meets every other block once.

@@ -69,6 +69,15 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_are_linked_through_texts_without_an_id(spark):
+    first = prose(1, 60)
+    middle, last = [*first[6:], *prose(2, 6)], [*first[12:], *prose(2, 12)]
+    rows = [(8, first), (None, middle), (None, middle), (3, last), (None, prose(4, 20))]
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id bigint, text string")
+    got = [tuple(r) for r in ngram_join.group_near_duplicates(rows).collect()]
+    assert sorted(got, key=str) == sorted([(8, 56, 3), (None, 56, 3), (None, 56, 3), (3, 56, 3), (None, 16, None)], key=str)
+
+
 def test_passages_whose_hashes_agree_in_part_are_no_candidates(spark):
     """Among so many made-up passages, some agree in either half of their hashes by chance."""
     passages = [f"a b c d {i}" for i in range(300_000)]
